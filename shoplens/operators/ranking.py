@@ -35,3 +35,27 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_row_index(ordered: DataFrame, index_col: str = "seq") -> DataFrame:
+    """Number the rows of an already sorted DataFrame 1, 2, 3, ... across partitions.
+
+    Each row's position inside its partition comes from
+    ``monotonically_increasing_id`` (the partition id sits in the high bits);
+    a per-partition row count gives each partition's starting offset.  Only
+    one row per partition reaches the offsets table, so nothing large passes
+    through a single task.  ``ordered`` should be materialized (checkpointed or
+    read from storage) so both passes see the same partitions.
+    """
+    low_bits = (1 << 33) - 1
+    tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
+                     .withColumn("_pid", F.shiftright("_mid", 33)))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_start"))
+    offsets = offsets.fillna(0, ["_start"])
+    return (tagged.join(F.broadcast(offsets), "_pid")
+                  .withColumn(index_col, F.col("_start") + F.col("_mid").bitwiseAND(low_bits) + 1)
+                  .drop("_mid", "_pid", "_start"))

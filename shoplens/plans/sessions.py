@@ -201,20 +201,23 @@ def keyword_frequencies(actions: DataFrame) -> DataFrame:
     return labels.where(F.col("label").isNotNull()).groupBy("kind", "label").count()
 
 
-ACTION_KIND_TESTS = {
-    "searches": F.col("search_keyword").isNotNull(),
-    "clicks": F.col("click_category_id").isNotNull() & (F.col("click_category_id") != -1),
-    "orders": F.col("order_category_ids").isNotNull() | F.col("order_product_ids").isNotNull(),
-    "pays": F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull(),
-}
+def action_kind_tests() -> dict[str, Column]:
+    """The action kinds; a row may be of several kinds."""
+    return {
+        "searches": F.col("search_keyword").isNotNull(),
+        "clicks": F.col("click_category_id").isNotNull() & (F.col("click_category_id") != -1),
+        "orders": F.col("order_category_ids").isNotNull() | F.col("order_product_ids").isNotNull(),
+        "pays": F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull(),
+    }
 
 
 def action_kind_metrics() -> list[Column]:
     """Counters of each action kind, usable both in ``agg`` and in ``observe``."""
-    tests = [F.coalesce(t, F.lit(False)) for t in ACTION_KIND_TESTS.values()]
+    kinds = action_kind_tests()
+    tests = [F.coalesce(t, F.lit(False)) for t in kinds.values()]
     none = ~(tests[0] | tests[1] | tests[2] | tests[3])
     return ([F.count(F.lit(1)).alias("actions")]
-            + [F.count_if(t).alias(name) for name, t in zip(ACTION_KIND_TESTS, tests)]
+            + [F.count_if(t).alias(name) for name, t in zip(kinds, tests)]
             + [F.count_if(none).alias("other")])
 
 
