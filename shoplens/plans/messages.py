@@ -163,3 +163,8 @@ TOPIC_PARTITION_REPLAY_SQL = """
 SELECT "offset", value FROM topic_messages
 WHERE topic = 'ad_log' AND partition = 0 AND "offset" >= 0 ORDER BY "offset"
 """
+
+ALLOWLIST_WORD_COUNT_SQL = WORDS_SQL + """
+SELECT word, count(*) AS count FROM w WHERE word IN ('order', 'Order', 'payment', '数据')
+GROUP BY word
+"""
