@@ -74,18 +74,38 @@ def stamp_messages(stream: DataFrame) -> DataFrame:
                          now.alias("timestamp"))
 
 
-def windowed_word_counts(stream: DataFrame, size: str, slide: str,
-                         late_delay: str | None = None) -> DataFrame:
-    """Word counts per sliding event-time window; with ``late_delay`` state is bounded
-    by a watermark (and later rows are dropped), without it every row counts."""
+def pane_word_counts(stream: DataFrame, slide_s: int, late_delay: str | None = None) -> DataFrame:
+    """Word counts per tumbling pane of ``slide_s`` seconds (the streaming state).
+
+    A sliding window of ``size`` every ``slide`` is the union of
+    ``size / slide`` consecutive panes, so keeping pane counts in state holds
+    each row once instead of once per window (10 times for 20 s by 2 s, 120
+    times for 10 min by 5 s).  With ``late_delay`` a watermark bounds the state
+    (rows later than that are dropped); without it every row counts.
+    """
     lines = app_lines(stream)
     if late_delay:
         lines = lines.withWatermark("timestamp", late_delay)
     exploded = lines.select("timestamp", F.explode(split_keep_inner("value", " ")).alias("word"))
-    return (exploded.groupBy(F.window("timestamp", size, slide).alias("w"), "word")
+    return (exploded.groupBy(F.window("timestamp", f"{slide_s} seconds").alias("p"), "word")
                     .agg(F.count(F.lit(1)).alias("count"))
-                    .select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "word", "count"))
+                    .select(F.col("p.start").alias("pane_start"), "word", "count"))
+
+
+def windows_from_panes(panes: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    """Sliding-window counts from pane counts: each pane feeds the ``size/slide`` windows
+    that start at it or up to ``size - slide`` earlier."""
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    slide_us, size_us = slide_s * 1_000_000, size_s * 1_000_000
+    starts = F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("i")
+    expanded = panes.select(F.unix_micros("pane_start").alias("pane_us"), "word", "count", starts)
+    start_us = F.col("pane_us") - F.col("i") * slide_us
+    return (expanded.select(F.timestamp_micros(start_us).alias("window_start"),
+                            F.timestamp_micros(start_us + size_us).alias("window_end"),
+                            "word", "count")
+                    .groupBy("window_start", "window_end", "word")
+                    .agg(F.sum("count").alias("count")))
 
 
 # ---------------------------------------------------------------- queries
@@ -167,15 +187,26 @@ def start_word_counts_to_table(stream: DataFrame, table: str, checkpoint: str,
     return start_batch_word_count(stream, table, checkpoint, trigger)
 
 
+PANE_SCHEMA = "pane_start timestamp, word string, count bigint"
+
+
 def start_sliding_word_count(stream: DataFrame, table: str, checkpoint: str,
-                             size: str = "20 seconds", slide: str = "2 seconds",
-                             late_delay: str | None = None,
+                             slide_s: int = 2, late_delay: str | None = None,
                              trigger: dict | None = None) -> StreamingQuery:
-    counts = windowed_word_counts(stream, size, slide, late_delay)
+    """Keep pane counts in checkpointed state; each trigger stores the panes it changed."""
+    counts = pane_word_counts(stream, slide_s, late_delay)
     return _start(counts, checkpoint, "update",
                   lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
 
 
+def sliding_totals(spark: SparkSession, table: str, size_s: int = 20,
+                   slide_s: int = 2) -> DataFrame:
+    """Current counts of every (window, word) from the stored pane counts."""
+    panes = latest_per_key(read_batches(spark, table, PANE_SCHEMA), ["pane_start", "word"],
+                           ["count"])
+    return windows_from_panes(panes, size_s, slide_s)
+
+
 def start_clean_messages(stream: DataFrame, path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Cleaned application-log messages published to a Parquet topic folder (exactly once)."""
@@ -299,15 +330,13 @@ def run_stream_word_counts_to_table(spark: SparkSession, root: str) -> DataFrame
     return summed_per_key(stored, ["word"], ["count"])
 
 
-def run_stream_sliding_word_count(spark: SparkSession, root: str, size: str = "20 seconds",
-                                  slide: str = "2 seconds") -> DataFrame:
+def run_stream_sliding_word_count(spark: SparkSession, root: str, size_s: int = 20,
+                                  slide_s: int = 2) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "stream_sliding_word_count")
     _finish(start_sliding_word_count(_replay(spark, root), f"{base}/table", f"{base}/checkpoint",
-                                     size, slide))
-    stored = read_batches(spark, f"{base}/table",
-                          "window_start timestamp, window_end timestamp, word string, count bigint")
-    return latest_per_key(stored, ["window_start", "window_end", "word"], ["count"])
+                                     slide_s))
+    return sliding_totals(spark, f"{base}/table", size_s, slide_s)
 
 
 def run_stream_clean_messages(spark: SparkSession, root: str) -> DataFrame:
