@@ -36,10 +36,10 @@ def access_log_parse(lines: DataFrame, col: str = "line") -> DataFrame:
     template = "\n".join(f"${i}" for i in range(1, len(ACCESS_LOG_PARTS) + 1))
     parts = F.split(F.regexp_replace(F.col(col), ACCESS_LOG_PATTERN, template), "\n", -1)
     matched = lines.where(F.col(col).rlike(ACCESS_LOG_PATTERN)).select(parts.alias("_p"))
-    cols = [F.col("_p")[i].alias(name) for i, name in enumerate(ACCESS_LOG_PARTS[:7])]
-    size = F.col("_p")[8]
+    cols = [F.get("_p", i).alias(name) for i, name in enumerate(ACCESS_LOG_PARTS[:7])]
+    size = F.get("_p", 8)
     return matched.select(
-        *cols, F.col("_p")[7].cast("int").alias("code"),
+        *cols, F.get("_p", 7).cast("int").alias("code"),
         F.when(size == "-", F.lit(0)).otherwise(size.try_cast("int")).alias("size"))
 
 
