@@ -27,6 +27,7 @@ from shoplens.functions.text import strict_int
 from shoplens.functions.times import add_time_keys, parse_action_time, parse_day
 from shoplens.operators.filters import (any_of_test, as_list, between_test, equal_test,
                                         filter_date_range)
+from shoplens.operators.sampling import sample_fraction
 from shoplens.sources.tables import load
 
 # Visit-length buckets in seconds and step-count buckets, as (label, low, high);
@@ -379,6 +380,16 @@ def run_category_list_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return category_list_cleanup(load(spark, root, "visit_actions"))
 
 
+def run_actions_sample(spark: SparkSession, root: str, fraction: float = 0.1,
+                       seed: int = 17) -> DataFrame:
+    """Each action row kept independently with probability ``fraction``.
+
+    Sampling runs per scan partition with a seeded generator and no shuffle,
+    so the same seed over the same files gives the same rows.
+    """
+    return sample_fraction(load(spark, root, "visit_actions"), fraction, seed)
+
+
 def run_actions_dedup(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "visit_actions").dropDuplicates()
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import sessions as S
 from shoplens.sources.tables import SCHEMAS
@@ -151,3 +152,19 @@ def test_id_lists_expand_and_cleanup(spark):
 def test_action_time_parsing(spark, text, expected):
     df = actions(spark, [action("s", text)])
     assert S.action_time_keys(df).first().action_ts == expected
+
+
+def test_sample_size_subset_and_seed(spark, sf_dir):
+    from shoplens.sources.tables import load
+    from tests.helpers import spark_rows
+    actions = load(spark, sf_dir, "visit_actions")
+    n = actions.count()
+    got = S.run_actions_sample(spark, sf_dir, 0.1, 5)
+    k = got.count()
+    assert abs(k - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
+    assert got.exceptAll(actions).count() == 0
+    assert spark_rows(S.run_actions_sample(spark, sf_dir, 0.1, 5)) == spark_rows(got)
+    hot = actions.groupBy("user_id").count().orderBy(F.desc("count")).first()
+    m = hot["count"]
+    sub = got.where(F.col("user_id") == hot.user_id).count()
+    assert abs(sub - 0.1 * m) <= 4 * (m * 0.1 * 0.9) ** 0.5
