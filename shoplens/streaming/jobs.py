@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.config import run_dir, use_utc
 from shoplens.functions.text import jvm_trim, split_keep_inner
-from shoplens.plans.ads import AD_TOPIC, parse_ad_messages, quarantine, valid_clicks
+from shoplens.plans.ads import (AD_TOPIC, ad_top_by_province, parse_ad_messages, quarantine,
+                                valid_clicks)
 from shoplens.plans.messages import APP_TOPIC, word_count, words
 from shoplens.streaming.sinks import (latest_per_key, read_batches, summed_per_key,
                                       write_batch)
@@ -271,6 +272,11 @@ def province_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest_per_key(stored, ["province", "ad_id"], ["clicks"])
 
 
+def live_province_ranking(spark: SparkSession, table: str, n: int = 3) -> DataFrame:
+    """The top ``n`` ads per province from the live counts as of the last trigger."""
+    return ad_top_by_province(province_counts(spark, table), n, counted=True)
+
+
 # ---------------------------------------------------------------- runs over the topic table
 
 def _replay(spark: SparkSession, root: str) -> DataFrame:
@@ -306,6 +312,15 @@ def run_stream_batch_message_count(spark: SparkSession, root: str) -> DataFrame:
 ALLOWED_WORDS = ["order", "Order", "payment", "数据"]
 
 
+def run_stream_ad_top_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the ad-click stream and rank the live counts per province."""
+    prefer_rocksdb_state(spark)
+    base = run_dir(spark, "stream_ad_top_by_province")
+    _finish(*start_ad_province_counts(_replay(spark, root), f"{base}/table",
+                                      f"{base}/quarantine", f"{base}/checkpoint"))
+    return live_province_ranking(spark, f"{base}/table")
+
+
 def run_stream_allowlist_count(spark: SparkSession, root: str,
                                allowed: Sequence[str] = tuple(ALLOWED_WORDS)) -> DataFrame:
     base = run_dir(spark, "stream_allowlist_count")
