@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock, adaptive execution (runtime
 # broadcast of small sides, skew-join splitting, partition coalescing).
@@ -57,6 +57,16 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Recomputing a checkpointed DataFrame reads the saved partitions, so two
+    passes over it (or a retried task) see identical rows in identical order.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder under the work folder for one job run."""
     return posixpath.join(work_dir(spark), "shoplens", job, f"run-{uuid.uuid4().hex}")

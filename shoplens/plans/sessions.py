@@ -355,7 +355,7 @@ def run_action_type_counters(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     observation = Observation("action_types")
     rollup = session_rollup_observed(load(spark, root, "visit_actions"), observation)
-    rollup.write.mode("overwrite").parquet(run_dir(spark, "session_rollup"))
+    rollup.write.parquet(run_dir(spark, "session_rollup"))
     counts = observation.get
     names = ["actions", "searches", "clicks", "orders", "pays", "other"]
     return spark.createDataFrame([tuple(int(counts[n]) for n in names)],

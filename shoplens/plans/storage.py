@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.config import run_dir, table_path
+from shoplens.config import materialize, run_dir
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import with_row_index
 from shoplens.sources.catalog import replace_table
@@ -22,13 +22,15 @@ ORDER_FAMILY = "id"
 ORDER_QUALIFIERS = {"order_id": "ordernumber", "dateid": "dateid"}
 
 
-def actions_to_date_folders(spark: SparkSession, actions: DataFrame, path: str) -> DataFrame:
-    """Store actions as Parquet with one folder per filing date and read them back.
+def actions_to_date_folders(spark: SparkSession, actions: DataFrame, path: str,
+                            replace: bool = True) -> DataFrame:
+    """Store actions as Parquet with one folder per filing date, replacing what
+    ``path`` held, and read them back.
 
     The read names the schema, so ``date`` comes back as text exactly as
     written rather than as an inferred date.
     """
-    write_parquet(actions, path, partition_by=["date"])
+    write_parquet(actions, path, partition_by=["date"], replace=replace)
     return read_parquet(spark, path, SCHEMAS["visit_actions"]).select(*ACTION_COLUMNS)
 
 
@@ -47,9 +49,8 @@ def order_versions(orders: DataFrame, days: DataFrame) -> DataFrame:
     """Orders numbered 1.. by (calendar date, order number); undated orders last."""
     calendar = broadcast_if_small(days.select(
         "dateid", F.make_date("theyear", "month", "day").alias("_day")))
-    ordered = (orders.join(calendar, "dateid", "left")
-                     .orderBy(F.col("_day").asc_nulls_last(), F.col("ordernumber"))
-                     .checkpoint())
+    ordered = materialize(orders.join(calendar, "dateid", "left")
+                                .orderBy(F.col("_day").asc_nulls_last(), F.col("ordernumber")))
     return with_row_index(ordered, "version").drop("_day")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.config import materialize, use_utc
 from shoplens.operators.ranking import top_k, with_row_index
 from shoplens.sources.tables import load
 
@@ -58,8 +59,8 @@ def device_traffic_sorted(log: DataFrame) -> DataFrame:
     The global order is a range-partitioned sort; positions come from
     per-partition counts, never from a single-partition window.
     """
-    ordered = log.orderBy(F.col("device_id"), F.col("up").asc_nulls_first(), F.col("ts"),
-                          F.col("down").asc_nulls_first()).checkpoint()
+    ordered = materialize(log.orderBy(F.col("device_id"), F.col("up").asc_nulls_first(),
+                                      F.col("ts"), F.col("down").asc_nulls_first()))
     return with_row_index(ordered, "seq").select("seq", "ts", "device_id", "up", "down")
 
 
@@ -75,7 +76,6 @@ def run_device_traffic_top(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_device_daily_peak_sum(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.config import use_utc
     use_utc(spark)
     return device_daily_peak_sum(load(spark, root, "device_traffic"))
 
@@ -85,8 +85,6 @@ def run_device_first_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_device_traffic_sorted(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.config import work_dir
-    work_dir(spark)
     return device_traffic_sorted(load(spark, root, "device_traffic"))
 
 

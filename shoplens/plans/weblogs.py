@@ -16,6 +16,7 @@ from shoplens.config import run_dir
 from shoplens.functions.text import is_blank, split_keep_inner, strict_int
 from shoplens.operators.joins import ipv4_number, range_lookup
 from shoplens.operators.ranking import top_k
+from shoplens.sources.files import write_text
 from shoplens.sources.tables import load
 
 # Common Log Format: host user password [dd/Mon/yyyy:HH:mm:ss +zzzz] "method endpoint protocol" code size
@@ -83,12 +84,6 @@ def page_view_rejects(lines: DataFrame) -> DataFrame:
     return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Write rows as tab-separated text lines, replacing the folder's content."""
-    df.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns]).alias("value")) \
-      .write.mode("overwrite").text(path)
-
-
 def run_access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     return access_log_parse(load(spark, root, "access_log_lines"))
 
@@ -101,10 +96,14 @@ def run_access_log_province(spark: SparkSession, root: str) -> DataFrame:
     return access_log_province(run_access_log_parse(spark, root), load(spark, root, "ip_ranges"))
 
 
-def run_page_views_by_province(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Count valid views per province, write them as TSV and return what was written."""
+def run_page_views_by_province(spark: SparkSession, root: str, out: str | None = None,
+                               replace: bool = False) -> DataFrame:
+    """Count valid views per province, write them as tab-separated lines and return
+    what was written.  Without ``out`` the lines go to a new folder under the work
+    folder; an existing ``out`` is replaced only when ``replace`` is set."""
     path = out or run_dir(spark, "page_views_by_province")
-    write_tsv(page_views_by_province(load(spark, root, "page_view_lines")), path)
+    write_text(page_views_by_province(load(spark, root, "page_view_lines")), path, "\t",
+               replace=replace or out is None)
     text = F.split(F.col("value"), "\t")
     return spark.read.text(path).select(text[0].cast("int").alias("province_id"),
                                         text[1].cast("bigint").alias("views"))

@@ -28,6 +28,7 @@ def test_jvm_helpers(spark):
 
 
 def test_kv_unpack_first_entry_wins_and_bad_entries_skip(spark):
+    # Made-up packed records with malformed entries on purpose.
     values = ["sessionid=s1|age=30|age=31|visitLength=x|stepLength=5",
               "sessionid=a=b|searchKeywords=tea|broken|clickCategoryIds=",
               "visitLength=12|sessionid=s3"]
@@ -48,6 +49,7 @@ def test_kv_field_update_never_adds(spark):
 
 
 def test_json_fields_typed_or_null(spark):
+    # Made-up log messages; the second one has wrongly typed fields on purpose.
     values = ['{"level": "INFO", "service": "auth", "msg": "caf\\u00e9", "latency_ms": 12, '
               '"trace": {"span": "s1", "retries": 2}}',
               '{"level": 5, "latency_ms": "12", "trace": "x"}',

@@ -46,6 +46,7 @@ def test_step_buckets_at_their_bounds(spark):
 
 
 def test_rollup_keywords_categories_and_times(spark):
+    # Made-up actions, including a repeated row and an unreadable time on purpose.
     rows = [
         action("a", "2026-03-05 7:03:09", user=5, kw="tea "),
         action("a", "2026-03-05 07:03:10", user=5, kw="Tea", page=2),

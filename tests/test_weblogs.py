@@ -8,6 +8,7 @@ def lines(spark, values):
 
 
 def test_common_log_format_lines(spark):
+    # Made-up log lines; the bad ones are corrupted on purpose for the test.
     good = '10.0.0.1 - - [10/Mar/2026:16:31:55 +0000] "GET /login HTTP/1.1" 200 5120'
     no_protocol = 'host.example - bob [10/Mar/2026:16:31:55 -0700] "GET /a?b=1" 304 -'
     bad = ['', good[:-5], good.replace("[", ""), good.replace(" 200 ", " 20x "), good + " x",
@@ -36,6 +37,7 @@ def page_view(province="7", url="http://x", fields=24, extra=""):
 
 
 def test_page_view_rules_in_order_and_accounting(spark):
+    # Made-up page-view lines, each broken on purpose to hit one rule.
     values = [page_view(), page_view("+7"), page_view("-3"), page_view("7", extra="\t\t"),
               page_view(fields=23 + 1)[:-2], page_view(url="  "), page_view(province=" "),
               page_view(province=" 7"), page_view(province="x12"), page_view(province="3.0"),
