@@ -33,14 +33,24 @@ PAGE_VIEW_PROVINCE_FIELD = 23
 
 
 def access_log_parse(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Valid Common Log Format lines as nine typed columns; other lines dropped."""
-    template = "\n".join(f"${i}" for i in range(1, len(ACCESS_LOG_PARTS) + 1))
-    parts = F.split(F.regexp_replace(F.col(col), ACCESS_LOG_PATTERN, template), "\n", -1)
-    matched = lines.where(F.col(col).rlike(ACCESS_LOG_PATTERN)).select(parts.alias("_p"))
-    cols = [F.get("_p", i).alias(name) for i, name in enumerate(ACCESS_LOG_PARTS[:7])]
-    size = F.get("_p", 8)
+    """Valid Common Log Format lines as nine typed columns; other lines dropped.
+
+    Once a line matches, its first three parts are plain space-separated
+    fields, taken with a cheap split; only the bracketed time and the quoted
+    request need the pattern, applied once as a rewrite into newline-joined
+    parts.  A job that needs only the host never evaluates the rewrite.
+    """
+    head = F.split(F.col(col), " ", 4)
+    template = "\n".join(f"${i}" for i in range(4, len(ACCESS_LOG_PARTS) + 1))
+    tail = F.split(F.regexp_replace(F.col(col), ACCESS_LOG_PATTERN, template), "\n", -1)
+    matched = lines.where(F.col(col).rlike(ACCESS_LOG_PATTERN)).select(
+        F.get(head, 0).alias("host"), F.get(head, 1).alias("user"),
+        F.get(head, 2).alias("password"), tail.alias("_t"))
+    size = F.get("_t", 5)
     return matched.select(
-        *cols, F.get("_p", 7).cast("int").alias("code"),
+        "host", "user", "password",
+        *[F.get("_t", i).alias(name) for i, name in enumerate(ACCESS_LOG_PARTS[3:7])],
+        F.get("_t", 4).cast("int").alias("code"),
         F.when(size == "-", F.lit(0)).otherwise(size.try_cast("int")).alias("size"))
 
 
