@@ -40,6 +40,16 @@ def add_time_keys(df: DataFrame, col: str, prefix: str = "action") -> DataFrame:
               }))
 
 
+def stamp_run(df: DataFrame, task_id: str, seed: int | None = None) -> DataFrame:
+    """Tag rows with a run id, the run's date and time, and a uniform random draw."""
+    return df.withColumns({
+        "task_id": F.lit(task_id),
+        "run_date": F.current_date(),
+        "run_time": F.current_timestamp(),
+        "draw": F.rand(seed) if seed is not None else F.rand(),
+    })
+
+
 def compare_times(a: Column, b: Column) -> dict[str, Column]:
     """Strict before/after flags of ``a`` against ``b`` and ``b - a`` in milliseconds."""
     return {

@@ -89,3 +89,21 @@ def range_lookup(points: DataFrame, number_col: str, ranges: DataFrame, start_co
             & keyed[number_col].between(expanded[start_col], expanded[end_col]))
     joined = keyed.join(broadcast_if_small(expanded), cond, "left")
     return joined.drop(keyed["_bucket"]).drop(expanded["_bucket"])
+
+
+def join_pairs(df: DataFrame, on: str, id_col: str, ordered: bool = False) -> DataFrame:
+    """Self equi-join on ``on``: pairs of rows with different ``id_col`` values.
+
+    Every other column appears twice, prefixed ``l_`` and ``r_``.  With
+    ``ordered`` both (a, b) and (b, a) are produced (``<>``); otherwise each
+    unordered pair once with ``l_id < r_id``.  Both sides are the same
+    relation, so the shuffle on ``on`` is computed once and reused; the output
+    grows with the square of each key's row count.
+    """
+    x, y = df.alias("x"), df.alias("y")
+    residual = (F.col(f"x.{id_col}") != F.col(f"y.{id_col}")) if ordered else \
+        (F.col(f"x.{id_col}") < F.col(f"y.{id_col}"))
+    pairs = x.join(y, (F.col(f"x.{on}") == F.col(f"y.{on}")) & residual)
+    return pairs.select(F.col(f"x.{on}").alias(on),
+                        *[F.col(f"x.{c}").alias(f"l_{c}") for c in df.columns if c != on],
+                        *[F.col(f"y.{c}").alias(f"r_{c}") for c in df.columns if c != on])
