@@ -42,8 +42,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that
-    every executor sees.  Only when it is unset (local runs and tests) is a new
-    local folder made and installed as the checkpoint folder.
+    every executor sees; a cluster session without it is an error.  Only a
+    local-mode session without it (local runs and tests) gets a new local
+    folder, installed as its checkpoint folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +53,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return posixpath.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="shoplens-")
     sc.setCheckpointDir(local)
     return local
