@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from shoplens.config import run_dir
 from shoplens.plans import storage as ST
 from shoplens.sources import catalog, cells, files
@@ -98,4 +96,3 @@ def test_order_versions_put_undated_orders_last(spark):
 def test_run_folders_are_new_each_time(spark):
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and not os.path.exists(a.removeprefix("file:"))
-    assert F is not None
