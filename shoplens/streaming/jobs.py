@@ -23,10 +23,9 @@ from shoplens.plans.ads import (AD_TOPIC, ad_top_by_province, parse_ad_messages,
 from shoplens.plans.messages import APP_TOPIC, word_count, words
 from shoplens.streaming.sinks import (latest_per_key, read_batches, summed_per_key,
                                       write_batch)
-from shoplens.streaming.sources import topic_file_stream
+from shoplens.streaming.sources import table_stream
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
-TOPIC_TABLE_GLOB = "topic_messages.parquet"
 LOG_MARKER = ">>>"
 CLEAN_KEY = "logProcessor"
 
@@ -280,7 +279,7 @@ def live_province_ranking(spark: SparkSession, table: str, n: int = 3) -> DataFr
 # ---------------------------------------------------------------- runs over the topic table
 
 def _replay(spark: SparkSession, root: str) -> DataFrame:
-    return topic_file_stream(spark, root, TOPIC_TABLE_GLOB)
+    return table_stream(spark, root)
 
 
 def _finish(*queries: StreamingQuery) -> None:
