@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.packed import packed_entries, packed_field, update_packed_field
 from shoplens.functions.text import split_keep_inner, strict_int
+from shoplens.operators.ranking import top_k
 from shoplens.sources.tables import load
 from shoplens.sources.topics import partition_range
 
@@ -34,6 +35,17 @@ def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     return words(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_top(lines: DataFrame, n: int = 10, col: str = "value") -> DataFrame:
+    """The ``n`` most frequent words with their counts (ties to the smaller word).
+
+    Counts combine map-side; the ranking is a per-partition top-n merge, so no
+    task sees more than ``n`` rows per partition.
+    """
+    counts = word_count(lines, col)
+    return top_k(counts, [F.col("count").desc(), F.col("word")], n).select(
+        F.col("rank").cast("int"), "word", "count")
+
+
 def _typed(v: Column, path: str, json_kind: str, spark_type: str) -> Column:
     """Field at ``path`` when its JSON type is ``json_kind``, else null."""
     field = F.expr(f"variant_get(_v, '{path}')")
@@ -81,6 +93,10 @@ def run_word_count(spark: SparkSession, root: str) -> DataFrame:
     return word_count(topic_values(load(spark, root, "topic_messages"), APP_TOPIC))
 
 
+def run_word_count_top(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return word_count_top(topic_values(load(spark, root, "topic_messages"), APP_TOPIC), n)
+
+
 def run_app_log_json_fields(spark: SparkSession, root: str) -> DataFrame:
     return app_log_json_fields(load(spark, root, "topic_messages"))
 
@@ -107,6 +123,11 @@ w AS (SELECT unnest(string_split(s, ' ')) AS word FROM v WHERE s <> '')
 
 WORD_COUNT_SQL = WORDS_SQL + "SELECT word, count(*) AS count FROM w GROUP BY word"
 
+WORD_COUNT_TOP_SQL = WORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM (SELECT word, count(*) AS count FROM w GROUP BY word) ORDER BY rank LIMIT 10
+"""
+
 APP_LOG_JSON_FIELDS_SQL = """
 WITH a AS (SELECT partition, "offset", value FROM topic_messages
            WHERE topic = 'app_log' AND json_valid(value)),
