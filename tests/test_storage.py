@@ -96,3 +96,21 @@ def test_order_versions_put_undated_orders_last(spark):
 def test_run_folders_are_new_each_time(spark):
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and not os.path.exists(a.removeprefix("file:"))
+
+
+def test_report_prunes_date_folders(spark, sf_dir, tmp_path, capsys):
+    """Stored one folder per filing date, the report's date window prunes folders
+    instead of filtering rows, and the result is unchanged."""
+    from shoplens.plans import sessions as S
+    root = str(tmp_path)
+    actions = load(spark, sf_dir, "visit_actions")
+    files.write_parquet(actions, f"{root}/visit_actions.parquet", partition_by=["date"])
+    params = S.TaskParams("2026-03-10", "2026-03-20", S.CHECK_FILTER)
+    users = load(spark, sf_dir, "shop_users")
+    pruned = S.session_report(load(spark, root, "visit_actions"), users, params, "t")
+    plain = S.session_report(actions, users, params, "t")
+    assert spark_rows(pruned) == spark_rows(plain)
+    capsys.readouterr()
+    pruned.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(date" in plan and "2026-03-10" in plan
