@@ -54,10 +54,18 @@ def _typed(v: Column, path: str, json_kind: str, spark_type: str) -> Column:
 
 
 def app_log_json_fields(messages: DataFrame) -> DataFrame:
-    """Fields of JSON-object messages as typed columns; wrong types and absences are null."""
+    """Fields of JSON-object messages as typed columns; wrong types and absences are null.
+
+    An object that repeats a key cannot become a variant; it still counts as an
+    object (checked by listing its keys, only for such values) and gives a row
+    of nulls.
+    """
     parsed = (topic_values(messages, APP_TOPIC)
-              .select("partition", "offset", F.expr("try_parse_json(value)").alias("_v"))
-              .where(F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")))
+              .select("partition", "offset", "value",
+                      F.expr("try_parse_json(value)").alias("_v"))
+              .where(F.when(F.col("_v").isNotNull(),
+                            F.schema_of_variant("_v").startswith("OBJECT"))
+                      .otherwise(F.json_object_keys("value").isNotNull())))
     v = F.col("_v")
     return parsed.select(
         "partition", "offset",
