@@ -442,6 +442,24 @@ SELECT count(*) AS session_count,
 FROM ({SESSION_ROLLUP_SQL}) s
 """
 
+def _share_sql(n: str) -> str:
+    return (f"CASE WHEN session_count = 0 THEN 0.0 ELSE "
+            f"((200 * {n} + session_count) // (2 * session_count)) / 100.0 END AS {n}_ratio")
+
+
+# The standard task's report row without its run-specific task id.
+SESSION_REPORT_SHARES_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({SESSION_ROLLUP_SQL.replace("FROM visit_actions",
+                 "FROM visit_actions WHERE date > '2026-02-28' AND date <= '2026-04-02'")}) r
+  JOIN shop_users u USING (user_id)
+  WHERE age BETWEEN 20 AND 50 AND professional IN ('engineer', 'teacher') AND sex = 'female'
+    AND list_has_any(search_keywords, ['umbrella', 'green tea'])),
+b AS ({SESSION_BUCKETS_SQL.replace(f"FROM ({SESSION_ROLLUP_SQL}) s", "FROM s")})
+SELECT session_count, {", ".join(_share_sql(n) for n, _, _ in VISIT_BUCKETS + STEP_BUCKETS)}
+FROM b
+"""
+
 SESSION_PAGE_PATHS_SQL = f"""
 WITH t AS (SELECT *, {ACTION_TS_SQL} AS ts FROM (SELECT DISTINCT * FROM visit_actions))
 SELECT session_id, list(page_id ORDER BY ts, page_id) AS pages, count(*) AS page_count

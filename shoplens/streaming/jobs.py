@@ -153,6 +153,20 @@ def start_allowlist_count(stream: DataFrame, allowed: Sequence[str], table: str,
     return _start(stream, checkpoint, "append", per_batch, trigger=trigger)
 
 
+def escape_line_breaks(col) -> F.Column:
+    """Make text safe for one line: ``\\`` -> ``\\\\``, newline -> ``\\n``, CR -> ``\\r``."""
+    doubled = F.regexp_replace(col, r"\\", r"\\\\")
+    return F.regexp_replace(F.regexp_replace(doubled, "\n", r"\\n"), "\r", r"\\r")
+
+
+def unescape_line_breaks(col) -> F.Column:
+    """Reverse ``escape_line_breaks``: split on escaped backslashes, restore breaks, rejoin."""
+    pieces = F.split(col, r"\\\\", -1)
+    restored = F.transform(pieces, lambda p: F.regexp_replace(
+        F.regexp_replace(p, r"\\n", "\n"), r"\\r", "\r"))
+    return F.array_join(restored, "\\")
+
+
 def start_word_counts_to_files(stream: DataFrame, folder: str, checkpoint: str,
                                show_rows: int = 0, trigger: dict | None = None) -> StreamingQuery:
     """Each batch's word counts as tab-separated text in its own folder; optionally
@@ -161,7 +175,8 @@ def start_word_counts_to_files(stream: DataFrame, folder: str, checkpoint: str,
         counts = word_count(app_lines(batch))
         if show_rows:
             counts.show(show_rows, truncate=False)
-        (counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
+        line = F.concat_ws("\t", escape_line_breaks(F.col("word")), F.col("count").cast("string"))
+        (counts.select(line.alias("value"))
                .write.mode("overwrite").text(posixpath.join(folder, f"batch_id={batch_id}")))
     return _start(stream, checkpoint, "append", per_batch, trigger=trigger)
 
@@ -174,7 +189,8 @@ def read_word_count_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = F.split(F.col("value"), "\t", -1)
     n = F.size(parts)
     return text.select(F.col("batch_id").cast("bigint"),
-                       F.array_join(F.slice(parts, 1, n - 1), "\t").alias("word"),
+                       unescape_line_breaks(F.array_join(F.slice(parts, 1, n - 1), "\t"))
+                       .alias("word"),
                        F.element_at(parts, -1).cast("bigint").alias("count"))
 
 

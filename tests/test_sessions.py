@@ -169,3 +169,13 @@ def test_sample_size_subset_and_seed(spark, sf_dir):
     m = hot["count"]
     sub = got.where(F.col("user_id") == hot.user_id).count()
     assert abs(sub - 0.1 * m) <= 4 * (m * 0.1 * 0.9) ** 0.5
+
+
+def test_report_shares_match_brute_force(spark, sf_dir, con):
+    from tests.helpers import assert_same
+    got = S.run_session_report(spark, sf_dir)
+    assert got.count() == 1
+    assert_same(got.drop("task_id"), con, S.SESSION_REPORT_SHARES_SQL)
+    from shoplens.plans.storage import run_session_report_reload
+    assert_same(run_session_report_reload(spark, sf_dir).drop("task_id"), con,
+                S.SESSION_REPORT_SHARES_SQL)

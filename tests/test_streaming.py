@@ -159,3 +159,32 @@ def test_replayed_batch_replaces_its_rows(spark, base):
     write_batch(df, f"{base}/t", 0)
     assert J.read_batches(spark, f"{base}/t", J.WORD_COUNT_SCHEMA).count() == 1
     assert J.read_batches(spark, f"{base}/missing", J.WORD_COUNT_SCHEMA).count() == 0
+
+
+def test_per_batch_outputs_add_up_to_batch_answers(spark, base, sf_dir):
+    topic = load(spark, sf_dir, "topic_messages")
+    for i, part in enumerate(topic.randomSplit([1.0, 1.0], 3)):
+        part.coalesce(1).write.parquet(os.path.join(base, "incoming", f"p{i}"))
+    J.start_batch_word_count(stream(spark, base), f"{base}/w", f"{base}/ck1").awaitTermination()
+    J.start_batch_message_count(stream(spark, base), f"{base}/m", f"{base}/ck2") \
+        .awaitTermination()
+    J.start_word_counts_to_files(stream(spark, base), f"{base}/f", f"{base}/ck3") \
+        .awaitTermination()
+    words = J.read_batches(spark, f"{base}/w", J.WORD_COUNT_SCHEMA)
+    assert words.select("batch_id").distinct().count() == 2
+    want = spark_rows(messages.word_count(messages.topic_values(topic, "app_log")))
+    assert spark_rows(J.summed_per_key(words, ["word"], ["count"])) == want
+    files = J.read_word_count_files(spark, f"{base}/f")
+    assert spark_rows(J.summed_per_key(files, ["word"], ["count"])) == want
+    counts = J.read_batches(spark, f"{base}/m", "topic string, messages bigint")
+    assert spark_rows(J.summed_per_key(counts, ["topic"], ["messages"])) == \
+        spark_rows(topic.groupBy("topic").agg(F.count(F.lit(1)).alias("messages")))
+
+
+def test_line_break_escaping_round_trips(spark):
+    words = ["a\nb", "c\\nd", "e\\", "\\\n", "tab\there", "plain", "\r"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    back = df.select(J.unescape_line_breaks(J.escape_line_breaks(F.col("w"))).alias("w"))
+    assert [r.w for r in back.collect()] == words
+    assert all("\n" not in r.e and "\r" not in r.e
+               for r in df.select(J.escape_line_breaks(F.col("w")).alias("e")).collect())
