@@ -114,3 +114,28 @@ def test_report_prunes_date_folders(spark, sf_dir, tmp_path, capsys):
     pruned.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(date" in plan and "2026-03-10" in plan
+
+
+def test_csv_and_json_sources(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("1,114.05,22.54,7:00:01\n2,,22.5,08:00:00\n")
+    trips = files.read_csv(spark, str(tmp_path / "trips.csv"),
+                           "id long, lng double, lat double, time string")
+    assert [tuple(r) for r in trips.orderBy("id").collect()] == [
+        (1, 114.05, 22.54, "7:00:01"), (2, None, 22.5, "08:00:00")]
+    (tmp_path / "people.json").write_text('{"name": "Ann", "age": 29}\n{"name": "Bo"}\n')
+    inferred = files.read_json(spark, str(tmp_path / "people.json"))
+    assert sorted(inferred.columns) == ["age", "name"]
+    declared = files.read_json(spark, str(tmp_path / "people.json"), "name string, age long")
+    assert sorted(tuple(r) for r in declared.collect()) == [("Ann", 29), ("Bo", None)]
+
+
+def test_writers_refuse_existing_folders_unless_replacing(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+    df = spark.createDataFrame([(1, "a")], "n int, s string")
+    path = str(tmp_path / "out")
+    files.write_parquet(df, path)
+    with pytest.raises(AnalysisException):
+        files.write_parquet(df, path)
+    files.write_parquet(df.union(df), path, replace=True)
+    assert files.read_parquet(spark, path).count() == 2
