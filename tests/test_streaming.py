@@ -188,3 +188,21 @@ def test_line_break_escaping_round_trips(spark):
     assert [r.w for r in back.collect()] == words
     assert all("\n" not in r.e and "\r" not in r.e
                for r in df.select(J.escape_line_breaks(F.col("w")).alias("e")).collect())
+
+
+def test_watermark_is_optional_for_sliding_windows(spark, base):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
+    # Rows are judged late against the watermark of the batch before, so the late
+    # row comes two batches after the one that moves the watermark.
+    drop_file(spark, base, "f1", app(["now"], ts=t0 + dt.timedelta(seconds=100)))
+    drop_file(spark, base, "f2", app(["next"], start=1, ts=t0 + dt.timedelta(seconds=101)))
+    drop_file(spark, base, "f3", app(["late"], start=2, ts=t0))
+
+    def words_seen(name, delay):
+        J.start_sliding_word_count(stream(spark, base), f"{base}/{name}", f"{base}/ck-{name}",
+                                   slide_s=2, late_delay=delay).awaitTermination()
+        return {r.word for r in J.sliding_totals(spark, f"{base}/{name}", 4, 2).collect()}
+
+    assert words_seen("exact", None) == {"now", "next", "late"}
+    assert words_seen("bounded", "10 seconds") == {"now", "next"}
