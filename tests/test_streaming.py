@@ -206,3 +206,31 @@ def test_watermark_is_optional_for_sliding_windows(spark, base):
 
     assert words_seen("exact", None) == {"now", "next", "late"}
     assert words_seen("bounded", "10 seconds") == {"now", "next"}
+
+
+def test_failed_batch_counts_once_after_restart(spark, base):
+    from pyspark.errors import StreamingQueryException
+    drop_file(spark, base, "f1", [("ad_log", 0, 0, None, None, "1 2 3 4 5"),
+                                  ("ad_log", 0, 1, None, None, "bad")])
+    drop_file(spark, base, "f2", [("ad_log", 0, 2, None, None, "6 7 8 9 10"),
+                                  ("ad_log", 0, 99, None, None, "1 2 3 4")])
+
+    def fail_on_marker(batches):
+        for pdf in batches:
+            if (pdf["offset"] == 99).any():
+                raise RuntimeError("simulated failure while writing the batch")
+            yield pdf
+
+    source = stream(spark, base)
+    flaky = source.mapInPandas(fail_on_marker, source.schema)
+    query = J.start_delivery_counts(flaky, f"{base}/topic", f"{base}/counters", f"{base}/ck")
+    try:
+        query.awaitTermination()
+        raise AssertionError("the second batch should have failed")
+    except StreamingQueryException:
+        pass
+    assert tuple(J.delivery_totals(spark, f"{base}/counters").first()) == (1, 1)
+    J.start_delivery_counts(stream(spark, base), f"{base}/topic", f"{base}/counters",
+                            f"{base}/ck").awaitTermination()
+    assert tuple(J.delivery_totals(spark, f"{base}/counters").first()) == (2, 2)
+    assert spark.read.parquet(f"{base}/topic").count() == 2
