@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,26 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn=None, path: str |
     return writer.format("parquet").start(path)
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap unless a provider is configured."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(
-            key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start queries inside this block with RocksDB state (off the JVM heap).
+
+    Only when no provider is configured; the session setting is restored on
+    exit.  A query keeps the provider it started with: it is recorded in its
+    checkpoint.
+    """
+    configured = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if not configured:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if not configured:
+            spark.conf.unset(STATE_PROVIDER_KEY)
 
 
 # ---------------------------------------------------------------- transforms
@@ -270,13 +285,16 @@ def start_ad_province_counts(stream: DataFrame, table: str, quarantine_path: str
     """Live click counts per (province, ad) plus a quarantine of malformed messages.
 
     Redeliveries are dropped by a de-duplication state keyed on the message
-    text, so a repeat arriving in a later batch still counts once.
+    text, so a repeat arriving in a later batch still counts once.  That state
+    grows with the number of distinct messages, so it lives in RocksDB.
     """
     parsed = parse_ad_messages(stream)
     clicks = valid_clicks(parsed, keep_value=True).dropDuplicates(["value"])
     counts = clicks.groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    live = _start(counts, posixpath.join(checkpoint, "counts"), "update",
-                  lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
+    with rocksdb_state(stream.sparkSession):
+        live = _start(counts, posixpath.join(checkpoint, "counts"), "update",
+                      lambda batch, batch_id: write_batch(batch, table, batch_id),
+                      trigger=trigger)
     bad = _start(quarantine(parsed), posixpath.join(checkpoint, "quarantine"), "append",
                  path=quarantine_path, trigger=trigger)
     return live, bad
@@ -329,7 +347,6 @@ ALLOWED_WORDS = ["order", "Order", "payment", "数据"]
 
 def run_stream_ad_top_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Replay the ad-click stream and rank the live counts per province."""
-    prefer_rocksdb_state(spark)
     base = run_dir(spark, "stream_ad_top_by_province")
     _finish(*start_ad_province_counts(_replay(spark, root), f"{base}/table",
                                       f"{base}/quarantine", f"{base}/checkpoint"))
@@ -389,7 +406,6 @@ def run_stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_ad_province_counts(spark: SparkSession, root: str) -> DataFrame:
-    prefer_rocksdb_state(spark)
     base = run_dir(spark, "stream_ad_province_counts")
     _finish(*start_ad_province_counts(_replay(spark, root), f"{base}/table",
                                       f"{base}/quarantine", f"{base}/checkpoint"))
