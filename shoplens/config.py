@@ -21,12 +21,41 @@ DEFAULT_CONF = {
 }
 
 
+MB = 1 << 20
+
+
+def scale_conf(input_bytes: int, cores: int) -> dict:
+    """Partition sizing for a run over ``input_bytes`` of Parquet on ``cores`` cores.
+
+    * Scan splits of 256 MB: Parquet reads only the projected columns, so a
+      split decodes to well under a task's memory, and there are few tasks.
+    * Initial shuffle partitions: one per GB of input (shuffled data is
+      usually far smaller after projection and map-side combining), at least
+      three waves of tasks; adaptive execution then merges small partitions
+      towards 256 MB and splits skewed join partitions above 1 GB.
+    """
+    partitions = max(3 * cores, -(-input_bytes // (1024 * MB)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * MB),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * MB),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "shoplens",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int = 8, conf: dict | None = None,
+                  input_bytes: int | None = None, cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    With ``input_bytes`` (and the cluster's total ``cores``) the partition
+    sizing of ``scale_conf`` replaces the fixed ``shuffle_partitions``.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if input_bytes is not None:
+        settings.update(scale_conf(input_bytes, cores or 8))
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
