@@ -116,10 +116,9 @@ def _click_category() -> Column:
     return F.when(c != -1, c)
 
 
-def session_rollup(actions: DataFrame) -> DataFrame:
-    """One summary row per session: user, start, length, steps, keywords, categories."""
-    timed = timed_actions(actions)
-    return timed.groupBy("session_id").agg(
+def _rollup_columns() -> list[Column]:
+    """Per-session aggregates over distinct, timed action rows."""
+    return [
         F.min("user_id").alias("user_id"),
         F.min("action_ts").alias("start_time"),
         (F.unix_seconds(F.max("action_ts")) - F.unix_seconds(F.min("action_ts")))
@@ -127,7 +126,12 @@ def session_rollup(actions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("step_count"),
         F.array_sort(F.collect_set(_keyword())).alias("search_keywords"),
         F.array_sort(F.collect_set(_click_category())).alias("click_category_ids"),
-    )
+    ]
+
+
+def session_rollup(actions: DataFrame) -> DataFrame:
+    """One summary row per session: user, start, length, steps, keywords, categories."""
+    return timed_actions(actions).groupBy("session_id").agg(*_rollup_columns())
 
 
 def session_enrich(sessions: DataFrame, users: DataFrame) -> DataFrame:
@@ -231,15 +235,7 @@ def session_rollup_observed(actions: DataFrame, observation: Observation) -> Dat
     distinct = actions.dropDuplicates().observe(observation, *action_kind_metrics())
     timed = (distinct.withColumn("action_ts", parse_action_time("action_time"))
                      .where(F.col("action_ts").isNotNull()))
-    return timed.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("action_ts").alias("start_time"),
-        (F.unix_seconds(F.max("action_ts")) - F.unix_seconds(F.min("action_ts")))
-        .alias("visit_length_s"),
-        F.count(F.lit(1)).alias("step_count"),
-        F.array_sort(F.collect_set(_keyword())).alias("search_keywords"),
-        F.array_sort(F.collect_set(_click_category())).alias("click_category_ids"),
-    )
+    return timed.groupBy("session_id").agg(*_rollup_columns())
 
 
 def action_time_keys(actions: DataFrame) -> DataFrame:
