@@ -32,13 +32,15 @@ def scale_conf(input_bytes: int, cores: int) -> dict:
     * Initial shuffle partitions: one per GB of input (shuffled data is
       usually far smaller after projection and map-side combining), at least
       three waves of tasks; adaptive execution then merges small partitions
-      towards 256 MB and splits skewed join partitions above 1 GB.
+      towards 256 MB (by size, not by maximum parallelism, which suits a busy
+      shared cluster) and splits skewed join partitions above 1 GB.
     """
     partitions = max(3 * cores, -(-input_bytes // (1024 * MB)))
     return {
         "spark.sql.files.maxPartitionBytes": str(256 * MB),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MB),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * MB),
     }
 
