@@ -67,9 +67,9 @@ def ipv4_number(host: Column) -> Column:
     """Dotted IPv4 text (four decimal parts 0-255) to its 32-bit number; null otherwise."""
     parts = F.split(host, "\\.", -1)
     valid = host.rlike("^[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}$") & F.forall(
-        parts, lambda p: p.cast("int") <= 255)
+        parts, lambda p: p.try_cast("int") <= 255)
     number = F.aggregate(parts, F.lit(0).cast("bigint"),
-                         lambda acc, p: acc * 256 + p.cast("bigint"))
+                         lambda acc, p: acc * 256 + p.try_cast("bigint"))
     return F.when(valid, number)
 
 

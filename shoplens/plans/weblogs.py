@@ -50,7 +50,7 @@ def access_log_parse(lines: DataFrame, col: str = "line") -> DataFrame:
     return matched.select(
         "host", "user", "password",
         *[F.get("_t", i).alias(name) for i, name in enumerate(ACCESS_LOG_PARTS[3:7])],
-        F.get("_t", 4).cast("int").alias("code"),
+        F.get("_t", 4).try_cast("int").alias("code"),
         F.when(size == "-", F.lit(0)).otherwise(size.try_cast("int")).alias("size"))
 
 
