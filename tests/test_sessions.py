@@ -71,6 +71,7 @@ def test_empty_lists_are_arrays(spark):
 
 
 def test_filter_tests_and_unset_parameters(spark):
+    # Made-up enriched sessions for the test.
     enriched = spark.createDataFrame(
         [("s1", 1, None, 0, 1, ["umbrella"], [3], 30, "teacher", "Oslo", "female"),
          ("s2", 2, None, 0, 1, ["Umbrella"], [], 30, "teacher", "Oslo", "female"),
@@ -99,6 +100,7 @@ def test_shares_round_half_up_and_zero_total(spark):
 
 
 def test_report_window_excludes_start_day(spark):
+    # Made-up actions and user for the test.
     rows = [action("in", "2026-03-05 10:00:00", user=1, date="2026-03-05"),
             action("in", "2026-03-05 10:00:05", user=1, date="2026-03-05", page=2),
             action("out", "2026-03-04 10:00:00", user=1, date="2026-03-04")]
