@@ -103,17 +103,19 @@ def test_windows_from_panes(spark, base):
                    (4, "x"): 1}
 
 
-def test_pane_windows_equal_sliding_windows(spark, sf_dir):
+@pytest.mark.parametrize("size_s,slide_s", [(20, 2), (600, 5)])
+def test_pane_windows_equal_sliding_windows(spark, sf_dir, size_s, slide_s):
     topic = load(spark, sf_dir, "topic_messages")
     lines = messages.topic_values(topic, "app_log")
     exploded = lines.select("timestamp", F.explode(
         split_keep_inner("value", " ")).alias("word"))
-    direct = (exploded.groupBy(F.window("timestamp", "20 seconds", "2 seconds").alias("w"), "word")
+    window = F.window("timestamp", f"{size_s} seconds", f"{slide_s} seconds")
+    direct = (exploded.groupBy(window.alias("w"), "word")
                       .agg(F.count(F.lit(1)).alias("count"))
                       .select(F.col("w.start").alias("window_start"),
                               F.col("w.end").alias("window_end"), "word", "count"))
-    panes = J.pane_word_counts(topic, 2)
-    assert spark_rows(J.windows_from_panes(panes, 20, 2)) == spark_rows(direct)
+    panes = J.pane_word_counts(topic, slide_s)
+    assert spark_rows(J.windows_from_panes(panes, size_s, slide_s)) == spark_rows(direct)
 
 
 def test_clean_and_stamp_messages(spark, base):
