@@ -114,8 +114,8 @@ def test_pane_windows_equal_sliding_windows(spark, sf_dir, size_s, slide_s):
                       .agg(F.count(F.lit(1)).alias("count"))
                       .select(F.col("w.start").alias("window_start"),
                               F.col("w.end").alias("window_end"), "word", "count"))
-    panes = J.pane_word_counts(topic, slide_s)
-    assert spark_rows(J.windows_from_panes(panes, size_s, slide_s)) == spark_rows(direct)
+    derived = J.windows_from_panes(J.pane_word_counts(topic, slide_s), size_s, slide_s)
+    assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
 
 
 def test_clean_and_stamp_messages(spark, base):
