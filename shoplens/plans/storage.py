@@ -14,7 +14,7 @@ from shoplens.config import materialize, run_dir
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import with_row_index
 from shoplens.plans.sessions import run_session_report
-from shoplens.sources.catalog import replace_table
+from shoplens.sources.catalog import replace_bucketed_table, replace_table
 from shoplens.sources.cells import put_cells, scan_cells, write_cells
 from shoplens.sources.files import read_parquet, write_parquet
 from shoplens.sources.tables import ACTION_COLUMNS, SCHEMAS, load
@@ -46,6 +46,18 @@ def shop_tables_load(spark: SparkSession, actions: DataFrame, users: DataFrame,
     return counts[0].unionByName(counts[1])
 
 
+def store_actions_by_session(spark: SparkSession, actions: DataFrame, name: str, folder: str,
+                             buckets: int) -> DataFrame:
+    """Store actions as a catalog table bucketed by ``session_id`` and return it.
+
+    Paid once, this layout lets every later session job run its whole-row
+    de-duplication and its per-session aggregation without a shuffle, because
+    both groupings contain ``session_id``.
+    """
+    replace_bucketed_table(spark, name, actions, folder, buckets, "session_id")
+    return spark.table(name)
+
+
 def order_versions(orders: DataFrame, days: DataFrame) -> DataFrame:
     """Orders numbered 1.. by (calendar date, order number); undated orders last."""
     calendar = broadcast_if_small(days.select(

@@ -15,6 +15,18 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> N
     df.write.mode("errorifexists").option("path", path).saveAsTable(name)
 
 
+def replace_bucketed_table(spark: SparkSession, name: str, df: DataFrame, path: str,
+                           buckets: int, by: str) -> None:
+    """Like ``replace_table``, stored in ``buckets`` hash buckets of column ``by``.
+
+    Reads of the table are then already partitioned by ``by``: grouping or
+    joining on ``by`` (or on any key set containing it) needs no shuffle.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (df.write.mode("errorifexists").option("path", path).bucketBy(buckets, by).sortBy(by)
+       .saveAsTable(name))
+
+
 def create_and_insert(spark: SparkSession, name: str, df: DataFrame, path: str) -> None:
     """Create ``name`` (stored at ``path``) when missing, then append ``df``'s rows."""
     if not spark.catalog.tableExists(name):

@@ -139,3 +139,16 @@ def test_writers_refuse_existing_folders_unless_replacing(spark, tmp_path):
         files.write_parquet(df, path)
     files.write_parquet(df.union(df), path, replace=True)
     assert files.read_parquet(spark, path).count() == 2
+
+
+def test_session_rollup_on_bucketed_actions_needs_no_shuffle(spark, sf_dir, capsys):
+    from shoplens.plans import sessions as S
+    actions = load(spark, sf_dir, "visit_actions")
+    stored = ST.store_actions_by_session(spark, actions, "actions_by_session",
+                                         run_dir(spark, "actions_by_session"), 8)
+    rollup = S.session_rollup(stored)
+    assert spark_rows(rollup) == spark_rows(S.session_rollup(actions))
+    capsys.readouterr()
+    rollup.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan, plan
