@@ -280,16 +280,25 @@ def delivery_totals(spark: SparkSession, counters: str) -> DataFrame:
 
 
 def start_ad_province_counts(stream: DataFrame, table: str, quarantine_path: str,
-                             checkpoint: str, trigger: dict | None = None
+                             checkpoint: str, trigger: dict | None = None,
+                             redelivery_horizon: str | None = None
                              ) -> tuple[StreamingQuery, StreamingQuery]:
     """Live click counts per (province, ad) plus a quarantine of malformed messages.
 
     Redeliveries are dropped by a de-duplication state keyed on the message
     text, so a repeat arriving in a later batch still counts once.  That state
-    grows with the number of distinct messages, so it lives in RocksDB.
+    grows with the number of distinct messages, so it lives in RocksDB.  When
+    repeats are known to arrive within ``redelivery_horizon`` of the original
+    (log time), state older than that is dropped instead; a repeat arriving
+    later would then count again.
     """
     parsed = parse_ad_messages(stream)
-    clicks = valid_clicks(parsed, keep_value=True).dropDuplicates(["value"])
+    if redelivery_horizon:
+        clicks = (valid_clicks(parsed, keep_value=True, extra=["timestamp"])
+                  .withWatermark("timestamp", redelivery_horizon)
+                  .dropDuplicatesWithinWatermark(["value"]))
+    else:
+        clicks = valid_clicks(parsed, keep_value=True).dropDuplicates(["value"])
     counts = clicks.groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     with rocksdb_state(stream.sparkSession):
         live = _start(counts, posixpath.join(checkpoint, "counts"), "update",

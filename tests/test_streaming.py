@@ -236,3 +236,18 @@ def test_failed_batch_counts_once_after_restart(spark, base):
                             f"{base}/ck").awaitTermination()
     assert tuple(J.delivery_totals(spark, f"{base}/counters").first()) == (2, 2)
     assert spark.read.parquet(f"{base}/topic").count() == 2
+
+
+def test_redelivery_horizon_bounds_dedup_state(spark, base):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
+    drop_file(spark, base, "f1", [("ad_log", 0, 0, t0, "1", "1 5 1 1 9")])
+    drop_file(spark, base, "f2", [("ad_log", 0, 1, t0 + dt.timedelta(minutes=10), "1",
+                                   "1 5 1 1 9"),
+                                  ("ad_log", 0, 2, t0 + dt.timedelta(minutes=11), "1",
+                                   "2 5 1 1 9")])
+    live, bad = J.start_ad_province_counts(stream(spark, base), f"{base}/ads", f"{base}/bad",
+                                           f"{base}/ck", redelivery_horizon="1 hour")
+    live.awaitTermination()
+    bad.awaitTermination()
+    assert [tuple(r) for r in J.province_counts(spark, f"{base}/ads").collect()] == [(5, 9, 2)]
