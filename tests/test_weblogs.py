@@ -50,3 +50,19 @@ def test_page_view_rules_in_order_and_accounting(spark):
     assert rejects == {"too_few_fields": 2, "blank_url": 1, "blank_province": 1,
                        "bad_province": 5}
     assert sum(views.values()) + sum(rejects.values()) == len(values)
+
+
+def test_every_line_and_message_is_accounted_for(spark, sf_dir, odd_dir):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import ads
+    from shoplens.sources.tables import load
+    for root in (sf_dir, odd_dir):
+        pages = load(spark, root, "page_view_lines")
+        views = W.page_views_by_province(pages).agg(F.sum("views")).first()[0] or 0
+        rejects = W.page_view_rejects(pages).agg(F.sum("lines")).first()[0] or 0
+        assert views + rejects == pages.count()
+        topic = load(spark, root, "topic_messages")
+        parsed = ads.parse_ad_messages(topic)
+        assert ads.valid_clicks(parsed).count() + ads.quarantine(parsed).count() == \
+            topic.where("topic = 'ad_log'").count()
