@@ -2,8 +2,8 @@
 
 Runs one job over the tables in ROOT and writes its result as Parquet to PATH
 (which must not exist yet).  ``python -m shoplens list`` prints the job names.
-Under ``spark-submit`` the session comes from the submit settings; remember
-to set ``spark.checkpoint.dir`` to shared storage on a cluster.
+Spark submit options (master, resources, ``spark.checkpoint.dir`` on shared
+storage for a cluster) are passed in ``PYSPARK_SUBMIT_ARGS``.
 """
 
 from __future__ import annotations
