@@ -9,10 +9,8 @@ pieces, and each piece's ends are looked up in that record.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -22,11 +20,10 @@ from pyspark.sql import functions as F
 from shoplens.llm.rows import map_rows, read_table
 
 SPACE = "▁"  # stands for a blank inside pieces
-CACHED_WORDS = 200_000
 
 # Fields of the model file (protocol buffers) that are read here.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
-MODEL_TYPE, BLANK_AS_SUFFIX, BPE = 3, 24, 2
+BLANK_AS_SUFFIX = 24
 CHARACTER_MAP, DUMMY_PREFIX, TRIM_BLANKS, ESCAPE_BLANKS = 2, 3, 4, 5
 
 
@@ -162,43 +159,24 @@ class PieceEncoder:
             model_proto=model + b"\x1a" + bytes([len(off)]) + off)
         self.unknown = self.cutter.unk_id()
         names = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
-        self.widths = [1 if self.library.is_byte(i) else len(name.encode())
-                       for i, name in enumerate(names)]
-        # Pair merges never cross a point that no piece of the vocabulary spans, so
-        # words are cut one by one and remembered.
-        space = re.escape(self.normalize.space)
-        inside = re.compile(f"[^{space}]{space}")
-        by_word = trainer.get(MODEL_TYPE, 1) == BPE and not any(map(inside.search, names))
-        self.words = re.compile(f"{space}+[^{space}]*|[^{space}]+" if by_word else r"(?s:.+)")
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
-
-    def _cut(self, words: list[str]) -> None:
-        """Cut words not met before and remember them."""
-        for word, ids in zip(words, self.cutter.encode(words, num_threads=1)):
-            if self.unknown in ids:  # an unknown piece is as wide as the text it stands for
-                names = self.cutter.encode(word, out_type=str)
-                widths = [len(n.encode()) if i == self.unknown else self.widths[i]
-                          for i, n in zip(ids, names)]
-            else:
-                widths = [self.widths[i] for i in ids]
-            self.known[word] = ids, widths
-
-    def encode(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
+        self.widths = np.array([1 if self.library.is_byte(i) else len(name.encode())
+                                for i, name in enumerate(names)])
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids, and the source byte where each piece starts and ends."""
         normal, places = self.normalize(text)
-        words = self.words.findall(normal)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            self._cut(new)
-        cuts = [self.known[word] for word in words]
-        ids = list(chain.from_iterable([cut[0] for cut in cuts]))
-        widths = np.fromiter(chain.from_iterable([cut[1] for cut in cuts]), np.int64, len(ids))
+        found = self.cutter.encode(normal)
+        ids = np.array(found, np.int32)
+        widths = self.widths[ids]
+        if self.unknown in found:  # an unknown piece is as wide as the text it stands for
+            names = self.cutter.encode(normal, out_type=str)
+            for i in np.flatnonzero(ids == self.unknown):
+                widths[i] = len(names[i].encode())
         spans = places[np.concatenate([[0], np.cumsum(widths)])].astype(np.int32)
         return ids, spans[:-1], spans[1:]
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+    def decode(self, ids: np.ndarray) -> str:
+        return self.library.decode(ids.tolist())
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
