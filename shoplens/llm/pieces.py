@@ -165,12 +165,12 @@ class PieceEncoder:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids, and the source byte where each piece starts and ends."""
         normal, places = self.normalize(text)
-        found = self.cutter.encode(normal)
-        ids = np.array(found, np.int32)
+        ids = np.array(self.cutter.encode(normal), np.int32)
         widths = self.widths[ids]
-        if self.unknown in found:  # an unknown piece is as wide as the text it stands for
+        unknown = np.flatnonzero(ids == self.unknown)
+        if len(unknown):  # an unknown piece is as wide as the text it stands for
             names = self.cutter.encode(normal, out_type=str)
-            for i in np.flatnonzero(ids == self.unknown):
+            for i in unknown:
                 widths[i] = len(names[i].encode())
         spans = places[np.concatenate([[0], np.cumsum(widths)])].astype(np.int32)
         return ids, spans[:-1], spans[1:]
