@@ -30,8 +30,8 @@ FILTER_BITS = 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's word shingles.
+def shingle_hashes(text: str | None, words: int) -> np.ndarray:
+    """64-bit hashes of the text's word shingles, in order.
 
     Words are split at ASCII white space and A-Z lower-cased.  A text with fewer
     words than a shingle has one shingle of them all, and none without words.
@@ -45,7 +45,12 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     for k in range(size):
         mixed = (mixed ^ hashes[k:len(hashes) - size + 1 + k]) * ODD[0]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique((mixed * ODD[1]) ^ (mixed >> np.uint64(32)))
+    return (mixed * ODD[1]) ^ (mixed >> np.uint64(32))
+
+
+def shingles(text: str | None, words: int) -> np.ndarray:
+    """The distinct shingle hashes, sorted."""
+    return np.unique(shingle_hashes(text, words))
 
 
 def _donors() -> np.ndarray:

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.rows import map_rows, read_table
+from shoplens.llm.rows import add_columns, read_table
 
 SPACE = "▁"  # stands for a blank inside pieces
 
@@ -179,37 +179,26 @@ class PieceEncoder:
         return self.library.decode(ids.tolist())
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text",
+                  keep_text: bool = True) -> DataFrame:
     """Add ``piece_ids``, ``piece_starts``, ``piece_ends`` (source bytes) and ``decoded``.
 
     All other columns stay, except old ones of those four names.  A null text
     is encoded as an empty one, which has no pieces.  The model (about half a
     megabyte) travels with the tasks, so executors need no file of their own.
     """
-    added = {"piece_ids", "piece_starts", "piece_ends", "decoded"}
-    kept = docs.select(*[docs[c] for c in docs.columns if c not in added or c == text_col])
-    schema = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema
-              if f.name not in added]
-    at = kept.columns.index(text_col)
-    names = [i for i, c in enumerate(kept.columns) if c not in added]
-
     def start():
         encoder = PieceEncoder(model)
 
-        def encode(*row):
-            ids, starts, ends = encoder.encode(row[at] or "")
-            yield (*(row[i] for i in names), ids, starts, ends, encoder.decode(ids))
+        def encode(text):
+            ids, starts, ends = encoder.encode(text)
+            return ids, starts, ends, encoder.decode(ids)
 
         return encode
 
-    return map_rows(kept, ", ".join([*schema, "piece_ids array<int>", "piece_starts array<int>",
-                                     "piece_ends array<int>", "decoded string"]), start)
-
-
-def read_model(spark: SparkSession, path: str) -> bytes:
-    """A model file by any path that Spark reads."""
-    row = spark.read.format("binaryFile").load(path).select("content").first()
-    return bytes(row[0])
+    return add_columns(docs, text_col, {
+        "piece_ids": "array<int>", "piece_starts": "array<int>", "piece_ends": "array<int>",
+        "decoded": "string"}, start, keep_text)
 
 
 def run_piece_digests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -217,7 +206,8 @@ def run_piece_digests(spark: SparkSession, root: str, model_path: str | None = N
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
         model = file.read()
-    coded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    coded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), model,
+                          keep_text=False)
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"),

@@ -41,6 +41,28 @@ def map_rows(frame: DataFrame, schema: str,
     return frame.mapInArrow(run, schema)
 
 
+def add_columns(docs: DataFrame, text_col: str, added: dict[str, str],
+                start: Callable[[], Callable[[str], Sequence]], keep_text: bool = True) -> DataFrame:
+    """Append columns that a function makes of each row's text (null counts as empty).
+
+    ``added`` maps new columns to their types; old columns of these names go.
+    Without ``keep_text`` the text itself is not carried back.
+    """
+    docs = docs.select(docs[text_col].alias("_text"), *[
+        docs[c] for c in docs.columns if c not in added and (keep_text or c != text_col)])
+    fields = [f"`{name.replace('`', '``')}` {kind}" for name, kind in docs.dtypes[1:]]
+
+    def begin():
+        function = start()
+
+        def extend(text, *row):
+            yield (*row, *function(text or ""))
+
+        return extend
+
+    return map_rows(docs, ", ".join([*fields, *(f"{n} {k}" for n, k in added.items())]), begin)
+
+
 def _batch(rows: list[Sequence], types: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*rows), types)], schema=types)

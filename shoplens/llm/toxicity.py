@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.rows import map_rows, read_table
+from shoplens.llm.rows import add_columns, read_table
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6, 7, 8)  # lengths of word beginnings that may carry a meaning
@@ -231,27 +231,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     return fit_chain([row.text for row in rows], [row.toxic for row in rows], share)
 
 
-def tag_toxicity(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
+def tag_toxicity(docs: DataFrame, chain: Chain, text_col: str = "text",
+                 keep_text: bool = True) -> DataFrame:
     """Add ``toxic_score`` (0 to 1) and ``toxic_spans`` (start, end, probability) to every row.
 
     Offsets count code points, ends are exclusive.  Null texts count as empty,
     which get the lowest score.  Old columns of the two names are replaced.
     """
-    added = {"toxic_score", "toxic_spans"}
-    kept = docs.select(*[docs[c] for c in docs.columns if c not in added or c == text_col])
-    names = [i for i, c in enumerate(kept.columns) if c not in added]
-    at = kept.columns.index(text_col)
-    schema = [f"`{kept.columns[i].replace('`', '``')}` {kept.dtypes[i][1]}" for i in names]
-
-    def start():
-        def tag(*row):
-            yield (*(row[i] for i in names), *chain.tag(row[at] or ""))
-
-        return tag
-
-    return map_rows(kept, ", ".join([
-        *schema, "toxic_score double",
-        "toxic_spans array<struct<start: int, end: int, probability: double>>"]), start)
+    return add_columns(docs, text_col, {
+        "toxic_score": "double",
+        "toxic_spans": "array<struct<start: int, end: int, probability: double>>",
+    }, lambda: chain.tag, keep_text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -263,7 +253,7 @@ def run_toxic_documents(spark: SparkSession, root: str, threshold: float = 0.3)
     """Score every document with a chain learned from the labels that are not held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
-    tagged = tag_toxicity(docs, learn_toxicity(docs, labels))
+    tagged = tag_toxicity(docs, learn_toxicity(docs, labels), keep_text=False)
     return tagged.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          F.col("toxic_score").alias("score"),
                          (F.col("toxic_score") >= threshold).cast("int").alias("predicted"),
