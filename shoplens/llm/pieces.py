@@ -201,13 +201,16 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text",
         "decoded": "string"}, start, keep_text)
 
 
+def read_model(path: str | None = None) -> bytes:
+    """A model file; without a path, the 32,000-piece model in ``$TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def run_piece_digests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document; report token counts and digests of both results."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as file:
-        model = file.read()
-    coded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), model,
-                          keep_text=False)
+    coded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"),
+                          read_model(model_path), keep_text=False)
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"),
