@@ -82,16 +82,16 @@ class Benchmark:
             # that share less than the least an item needs are not fingerprinted.
             enough = shared[width:] - shared[:-width] >= SIMILARITY * mass.min() - 1e-9
             for low in range(0, len(enough), STRETCH):
-                starts = np.flatnonzero(enough[low:low + STRETCH])
+                starts = low + np.flatnonzero(enough[low:low + STRETCH])
                 if not len(starts):
                     continue
-                part = slice(low, low + STRETCH + width)
-                own = fingerprints(hashes[part], weights[part], starts, width)
+                part = slice(starts[0], starts[-1] + width)
+                own = fingerprints(hashes[part], weights[part], starts - starts[0], width)
                 close = reduce(np.logical_or, (index[b][own[:, b]] for b in range(BLOCKS)))
                 windows, found = np.nonzero(close)
                 apart = np.bitwise_count(own[windows] ^ prints[found]).sum(1)
                 for i, k in zip(windows[apart <= RADIUS], found[apart <= RADIUS]):
-                    at = low + int(starts[i])
+                    at = int(starts[i])
                     window = np.unique(hashes[at:at + width])
                     both = self.weigh(np.intersect1d(window, sets[k], True))[0].sum()
                     score = both / (self.weigh(window)[0].sum() + mass[k] - both)
@@ -104,12 +104,13 @@ class Benchmark:
                       for item, (score, at, width) in best.items())
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _parts(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """The items in parts of bounded size, and whether a part is the last."""
     items = benchmark.select("item_id", "text").dropna().distinct()
-    passes = -(-items.count() // ITEMS_PER_PASS)
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        yield sorted(map(tuple, part.collect()))
+    parts = max(1, -(-items.count() // ITEMS_PER_PASS))
+    for k in range(parts):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
+        yield sorted(map(tuple, part.collect())), k + 1 == parts
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
@@ -123,17 +124,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     that a bounded number of items travels to the tasks at a time.
     """
     found = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
-    for items in _passes(benchmark):
+    for items, last in _parts(benchmark):
         known = Benchmark(items)
-        docs = found.withColumnRenamed("leaks", "_before")
-        found = add_columns(docs, text_col, {"leaks": LEAKS}, lambda known=known: (
-            lambda text: (known.find(text),)), keep_text=True)
+        before = found.withColumnRenamed("leaks", "_before")
+        found = add_columns(before, text_col, {"leaks": LEAKS}, lambda known=known: (
+            lambda text: (known.find(text),)), keep_text or not last)
         found = found.withColumn("leaks", F.concat("_before", "leaks")).drop("_before")
-    return found if keep_text else found.drop(text_col)
+    return found
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that occurs in a document, with its place."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = find_leaks(docs, read_table(spark, root, "benchmark"))
+    found = find_leaks(docs, read_table(spark, root, "benchmark"), keep_text=False)
     return found.select("doc_id", F.inline("leaks"))

@@ -99,12 +99,12 @@ class Normalizer:
         source = text.encode()
         if self.map is None and not self.trim:
             prefix = self.space if self.dummy_prefix and text else ""
-            width = np.ones(len(source), np.int64)
-            width[np.frombuffer(source, np.uint8) == 32] = len(self.space.encode())
-            places = np.repeat(np.arange(len(source)), width)
+            wide = len(self.space.encode())
+            width = np.where(np.frombuffer(source + b"!", np.uint8) == 32, wide, 1)
+            if prefix:
+                width[0] += wide  # the added blank belongs to the first character
             return (prefix + text.replace(" ", self.space),
-                    np.concatenate([np.zeros(len(prefix.encode()), np.int64), places,
-                                    [len(source)]]))
+                    np.repeat(np.arange(len(source) + 1, dtype=np.int32), width))
         return self._mapped(source)
 
     def _mapped(self, source: bytes) -> tuple[str, np.ndarray]:
@@ -133,7 +133,7 @@ class Normalizer:
             while out.endswith(space):
                 del out[-len(space):]
             del places[len(out) + 1:]
-        return out.decode(), np.array(places)
+        return out.decode(), np.array(places, np.int32)
 
     def _step(self, source: bytes, at: int) -> tuple[int, bytes]:
         if self.map and (found := self.map.longest(source, at)):
@@ -160,30 +160,31 @@ class PieceEncoder:
         self.unknown = self.cutter.unk_id()
         names = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self.widths = np.array([1 if self.library.is_byte(i) else len(name.encode())
-                                for i, name in enumerate(names)])
+                                for i, name in enumerate(names)], np.int32)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Piece ids, and the source byte where each piece starts and ends."""
+    def encode(self, text: str) -> tuple[list[int], np.ndarray]:
+        """Piece ids, and the source bytes where the pieces start, with the end of the last."""
         normal, places = self.normalize(text)
-        ids = np.array(self.cutter.encode(normal), np.int32)
-        widths = self.widths[ids]
-        unknown = np.flatnonzero(ids == self.unknown)
-        if len(unknown):  # an unknown piece is as wide as the text it stands for
+        ids = self.cutter.encode(normal)
+        widths = self.widths[ids] if ids else np.empty(0, np.int32)
+        if self.unknown in ids:  # an unknown piece is as wide as the text it stands for
             names = self.cutter.encode(normal, out_type=str)
-            for i in unknown:
+            for i in np.flatnonzero(np.array(ids) == self.unknown):
                 widths[i] = len(names[i].encode())
-        spans = places[np.concatenate([[0], np.cumsum(widths)])].astype(np.int32)
-        return ids, spans[:-1], spans[1:]
+        ends = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(widths, out=ends[1:])
+        return ids, places[ends]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.library.decode(ids.tolist())
+    def decode(self, ids: list[int]) -> str:
+        return self.library.decode(ids)
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text",
                   keep_text: bool = True) -> DataFrame:
-    """Add ``piece_ids``, ``piece_starts``, ``piece_ends`` (source bytes) and ``decoded``.
+    """Add ``piece_ids``, ``piece_bounds`` and ``decoded``.
 
-    All other columns stay, except old ones of those four names.  A null text
+    Piece ``i`` stands for the bytes ``piece_bounds[i]`` to ``piece_bounds[i + 1]``
+    of the text.  All other columns stay, except old ones of those three names.  A null text
     is encoded as an empty one, which has no pieces.  The model (about half a
     megabyte) travels with the tasks, so executors need no file of their own.
     """
@@ -191,14 +192,13 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text",
         encoder = PieceEncoder(model)
 
         def encode(text):
-            ids, starts, ends = encoder.encode(text)
-            return ids, starts, ends, encoder.decode(ids)
+            ids, bounds = encoder.encode(text)
+            return np.array(ids, np.int32), bounds, encoder.decode(ids)
 
         return encode
 
     return add_columns(docs, text_col, {
-        "piece_ids": "array<int>", "piece_starts": "array<int>", "piece_ends": "array<int>",
-        "decoded": "string"}, start, keep_text)
+        "piece_ids": "array<int>", "piece_bounds": "array<int>", "decoded": "string"}, start, keep_text)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -211,7 +211,7 @@ def run_piece_digests(spark: SparkSession, root: str, model_path: str | None = N
     """Encode and decode every document; report token counts and digests of both results."""
     coded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"),
                           read_model(model_path), keep_text=False)
-    ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
+    ids = F.translate(F.col("piece_ids").cast("string"), "[] ", "")
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

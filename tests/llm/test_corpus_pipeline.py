@@ -22,7 +22,7 @@ def test_whole_run_leaves_no_leak_and_no_address(spark):
     items = [r.text for r in read_table(spark, root, "benchmark").collect()]
     assert rows and not any(item in r.text for item in items for r in rows)
     assert not any("@mail" in r.text for r in rows)
-    assert all(len(r.piece_ids) == len(r.piece_starts) for r in rows)
+    assert all(len(r.piece_ids) + 1 == len(r.piece_bounds) for r in rows)
 
 
 def test_odd_rows(spark, tmp_path):
