@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Characters that Java's String.trim() and our "blank" test treat as white space.
 CONTROL_AND_SPACE = "[\\x{0}-\\x{20}]"
-SIGNED_INT = "^[+-]?[0-9]+$"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def split_keep_inner(col: Column | str, sep: str) -> Column:
@@ -25,7 +25,7 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{quoted})+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, quoted, -1))
 
@@ -39,13 +39,13 @@ def split_all(col: Column | str, sep: str) -> Column:
 def jvm_trim(col: Column | str) -> Column:
     """Remove characters at or below U+0020 from both ends, as Java's trim does."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+$", "")
+    return F.regexp_replace(c, f"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+\\z", "")
 
 
 def is_blank(col: Column | str) -> Column:
     """True for an empty value or one made only of characters up to U+0020."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(f"^{CONTROL_AND_SPACE}*$")
+    return c.rlike(f"^{CONTROL_AND_SPACE}*\\z")
 
 
 def strict_int(col: Column | str, type_name: str = "int") -> Column:

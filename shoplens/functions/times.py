@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTION_TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
+ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -19,8 +20,13 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_action_time(col: Column | str) -> Column:
-    """Action time text to a timestamp, or null when it does not parse."""
-    return F.try_to_timestamp(_c(col), F.lit(ACTION_TIME_FORMAT))
+    """Action time text to a timestamp, or null when it does not parse.
+
+    The shape is checked first: the parser alone takes years and hours with
+    more digits.
+    """
+    return F.when(_c(col).rlike(ACTION_TIME_SHAPE),
+                  F.try_to_timestamp(_c(col), F.lit(ACTION_TIME_FORMAT)))
 
 
 def parse_day(col: Column | str) -> Column:

@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for broadcast only after counting it.
-
-    Above ``max_rows`` the table is returned unmarked and the join falls back
-    to a shuffle join, which adaptive execution may still turn into a
-    broadcast from run-time sizes.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def join_nested(left: DataFrame, right: DataFrame, on: str, left_name: str,
                 right_name: str) -> DataFrame:
@@ -66,7 +53,7 @@ def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
 def ipv4_number(host: Column) -> Column:
     """Dotted IPv4 text (four decimal parts 0-255) to its 32-bit number; null otherwise."""
     parts = F.split(host, "\\.", -1)
-    valid = host.rlike("^[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}$") & F.forall(
+    valid = host.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z") & F.forall(
         parts, lambda p: p.try_cast("int") <= 255)
     number = F.aggregate(parts, F.lit(0).cast("bigint"),
                          lambda acc, p: acc * 256 + p.try_cast("bigint"))
@@ -87,7 +74,7 @@ def range_lookup(points: DataFrame, number_col: str, ranges: DataFrame, start_co
     keyed = points.withColumn("_bucket", F.shiftright(F.col(number_col), bucket_bits))
     cond = ((keyed["_bucket"] == expanded["_bucket"])
             & keyed[number_col].between(expanded[start_col], expanded[end_col]))
-    joined = keyed.join(broadcast_if_small(expanded), cond, "left")
+    joined = keyed.join(expanded, cond, "left")
     return joined.drop(keyed["_bucket"]).drop(expanded["_bucket"])
 
 

@@ -56,16 +56,19 @@ def _typed(v: Column, path: str, json_kind: str, spark_type: str) -> Column:
 def app_log_json_fields(messages: DataFrame) -> DataFrame:
     """Fields of JSON-object messages as typed columns; wrong types and absences are null.
 
-    An object that repeats a key cannot become a variant; it still counts as an
-    object (checked by listing its keys, only for such values) and gives a row
-    of nulls.
+    The value is parsed as the first element of an array that ends in a marker,
+    which fails if anything follows the object.  Of a repeated key the last
+    value counts, which needs a session setting.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = (topic_values(messages, APP_TOPIC)
-              .select("partition", "offset", "value",
-                      F.expr("try_parse_json(value)").alias("_v"))
-              .where(F.when(F.col("_v").isNotNull(),
-                            F.schema_of_variant("_v").startswith("OBJECT"))
-                      .otherwise(F.json_object_keys("value").isNotNull())))
+              .where(F.col("value").rlike(r"^\s*\{"))
+              .select("partition", "offset", F.try_parse_json(F.concat(
+                  F.lit("["), "value", F.lit(',"end"]'))).alias("_both"))
+              .where(F.expr("try_variant_get(_both, '$[1]', 'string') = 'end' "
+                            "AND try_variant_get(_both, '$[2]', 'variant') IS NULL"))
+              .withColumn("_v", F.expr("try_variant_get(_both, '$[0]', 'variant')"))
+              .where(F.schema_of_variant("_v").startswith("OBJECT")))
     v = F.col("_v")
     return parsed.select(
         "partition", "offset",

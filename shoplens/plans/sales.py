@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import broadcast_if_small, cogroup, join_nested
+from shoplens.operators.joins import cogroup, join_nested
 from shoplens.operators.ranking import max_per_group
 from shoplens.sources.tables import load
 
@@ -29,7 +29,7 @@ def money_sum(col: str) -> F.Column:
 
 def dated_lines(orders: DataFrame, lines: DataFrame, days: DataFrame) -> DataFrame:
     """Distinct lines joined to their order and the order's calendar day."""
-    calendar = broadcast_if_small(days.select("dateid", "theyear"))
+    calendar = days.select("dateid", "theyear")
     return (lines.dropDuplicates()
                  .join(orders.select("ordernumber", "dateid"), "ordernumber")
                  .join(calendar, "dateid"))

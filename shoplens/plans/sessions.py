@@ -19,7 +19,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import run_dir, table_path, use_utc
@@ -97,6 +97,9 @@ class TaskParams:
             ))
 
 
+KIND_COUNTS = ["actions", "searches", "clicks", "orders", "pays", "other"]
+
+
 # ---------------------------------------------------------------- transforms
 
 def timed_actions(actions: DataFrame) -> DataFrame:
@@ -129,8 +132,14 @@ def _rollup_columns() -> list[Column]:
     ]
 
 
-def session_rollup(actions: DataFrame) -> DataFrame:
-    """One summary row per session: user, start, length, steps, keywords, categories."""
+def session_rollup(actions: DataFrame, stored_by_session: bool = False) -> DataFrame:
+    """One summary row per session: user, start, length, steps, keywords, categories.
+
+    Repeated rows share a session, so one shuffle by session serves both their
+    removal and the summary.  Actions ``stored_by_session`` need none.
+    """
+    if not stored_by_session:
+        actions = actions.repartition("session_id")
     return timed_actions(actions).groupBy("session_id").agg(*_rollup_columns())
 
 
@@ -217,7 +226,7 @@ def action_kind_tests() -> dict[str, Column]:
 
 
 def action_kind_metrics() -> list[Column]:
-    """Counters of each action kind, usable both in ``agg`` and in ``observe``."""
+    """Counters of each action kind."""
     kinds = action_kind_tests()
     tests = [F.coalesce(t, F.lit(False)) for t in kinds.values()]
     none = ~(tests[0] | tests[1] | tests[2] | tests[3])
@@ -226,16 +235,17 @@ def action_kind_metrics() -> list[Column]:
             + [F.count_if(none).alias("other")])
 
 
-def session_rollup_observed(actions: DataFrame, observation: Observation) -> DataFrame:
-    """The session rollup with action-kind counters gathered on the side.
+def session_rollup_counted(actions: DataFrame) -> DataFrame:
+    """The session rollup with each session's number of actions of every kind.
 
-    The counters come from ``observe`` on the distinct actions, so they are
-    filled by the same run that computes the rollup, from successful tasks only.
+    The counts are ordinary aggregates stored with the session, so a stage that
+    runs again replaces them.  Sessions without a readable time have counts only.
     """
-    distinct = actions.dropDuplicates().observe(observation, *action_kind_metrics())
-    timed = (distinct.withColumn("action_ts", parse_action_time("action_time"))
-                     .where(F.col("action_ts").isNotNull()))
-    return timed.groupBy("session_id").agg(*_rollup_columns())
+    distinct = actions.repartition("session_id").dropDuplicates()
+    kinds = distinct.groupBy("session_id").agg(*action_kind_metrics())
+    rollup = (distinct.withColumn("action_ts", parse_action_time("action_time"))
+                      .where(F.col("action_ts").isNotNull()).groupBy("session_id").agg(*_rollup_columns()))
+    return kinds.join(rollup, "session_id", "left")
 
 
 def action_time_keys(actions: DataFrame) -> DataFrame:
@@ -347,15 +357,12 @@ def run_keyword_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_action_type_counters(spark: SparkSession, root: str) -> DataFrame:
-    """Run the session rollup into a table and return the counters it observed."""
+    """Run the session rollup into a table and return the counters stored with it."""
     use_utc(spark)
-    observation = Observation("action_types")
-    rollup = session_rollup_observed(load(spark, root, "visit_actions"), observation)
-    rollup.write.parquet(run_dir(spark, "session_rollup"))
-    counts = observation.get
-    names = ["actions", "searches", "clicks", "orders", "pays", "other"]
-    return spark.createDataFrame([tuple(int(counts[n]) for n in names)],
-                                 ", ".join(f"{n} bigint" for n in names))
+    folder = run_dir(spark, "session_rollup")
+    session_rollup_counted(load(spark, root, "visit_actions")).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    return stored.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in KIND_COUNTS])
 
 
 def run_action_time_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -380,10 +387,13 @@ def run_actions_sample(spark: SparkSession, root: str, fraction: float = 0.1,
                        seed: int = 17) -> DataFrame:
     """Each action row kept independently with probability ``fraction``.
 
-    Sampling runs per scan partition with a seeded generator and no shuffle,
-    so the same seed over the same files gives the same rows.
+    A row is chosen by its file and its place there, without a shuffle, so the
+    same seed over the same files gives the same rows on any cluster.
     """
-    return sample_fraction(load(spark, root, "visit_actions"), fraction, seed)
+    actions = load(spark, root, "visit_actions")
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    placed = actions.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return sample_fraction(placed, fraction, seed, [F.col("_file"), F.col("_row")]).drop("_file", "_row")
 
 
 def run_actions_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import materialize, run_dir
-from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import with_row_index
 from shoplens.plans.sessions import run_session_report
 from shoplens.sources.catalog import replace_bucketed_table, replace_table
-from shoplens.sources.cells import put_cells, scan_cells, write_cells
+from shoplens.sources.cells import put_cells, read_cells, scan_cells, write_cells
 from shoplens.sources.files import read_parquet, write_parquet
 from shoplens.sources.tables import ACTION_COLUMNS, SCHEMAS, load
 
@@ -60,8 +59,7 @@ def store_actions_by_session(spark: SparkSession, actions: DataFrame, name: str,
 
 def order_versions(orders: DataFrame, days: DataFrame) -> DataFrame:
     """Orders numbered 1.. by (calendar date, order number); undated orders last."""
-    calendar = broadcast_if_small(days.select(
-        "dateid", F.make_date("theyear", "month", "day").alias("_day")))
+    calendar = days.select("dateid", F.make_date("theyear", "month", "day").alias("_day"))
     ordered = materialize(orders.join(calendar, "dateid", "left")
                                 .orderBy(F.col("_day").asc_nulls_last(), F.col("ordernumber")))
     return with_row_index(ordered, "version").drop("_day")
@@ -88,7 +86,7 @@ def run_order_cells_write(spark: SparkSession, root: str, path: str | None = Non
     location = path or run_dir(spark, "order_cells")
     write_cells(order_cells(load(spark, root, "stock_orders"), load(spark, root, "calendar_days")),
                 location)
-    return spark.read.parquet(location)
+    return read_cells(spark, location)
 
 
 def run_order_cells_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
@@ -33,6 +33,14 @@ def write_cells(cells: DataFrame, path: str) -> None:
     cells.select(*CELL_COLUMNS).write.mode("append").parquet(path)
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The table with one cell per key, qualifier and version: the last one written."""
+    stored = spark.read.parquet(path).withColumn("_written", F.struct(
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"))
+    return (stored.groupBy("row_key", "family", "qualifier", "version")
+                  .agg(F.max_by("value", "_written").alias("value")).select(*CELL_COLUMNS))
+
+
 def scan_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:
     """One row per row key with the newest value of each listed qualifier (null if absent)."""
     in_family = cells.where(F.col("family") == family)

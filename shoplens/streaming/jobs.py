@@ -13,12 +13,13 @@ import posixpath
 from collections.abc import Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.config import run_dir, use_utc
-from shoplens.functions.text import jvm_trim, split_keep_inner
+from shoplens.functions.text import jvm_trim, split_all, split_keep_inner
 from shoplens.plans.ads import (AD_TOPIC, ad_top_by_province, parse_ad_messages, quarantine,
                                 valid_clicks)
 from shoplens.plans.messages import APP_TOPIC, word_count, words
@@ -70,8 +71,7 @@ def app_lines(stream: DataFrame) -> DataFrame:
 
 def clean_message(value) -> F.Column:
     """Text after the first marker, trimmed; '' when nothing follows; unchanged without marker."""
-    pieces = split_keep_inner(value, LOG_MARKER)
-    second = F.coalesce(jvm_trim(F.get(pieces, 1)), F.lit(""))
+    second = F.coalesce(jvm_trim(F.get(split_all(value, LOG_MARKER), 1)), F.lit(""))
     return F.when(F.instr(value, LOG_MARKER) > 0, second).otherwise(value)
 
 
@@ -89,18 +89,15 @@ def stamp_messages(stream: DataFrame) -> DataFrame:
                          now.alias("timestamp"))
 
 
-def pane_word_counts(stream: DataFrame, slide_s: int, late_delay: str | None = None) -> DataFrame:
+def pane_word_counts(stream: DataFrame, slide_s: int) -> DataFrame:
     """Word counts per tumbling pane of ``slide_s`` seconds (the streaming state).
 
     A sliding window of ``size`` every ``slide`` is the union of
     ``size / slide`` consecutive panes, so keeping pane counts in state holds
     each row once instead of once per window (10 times for 20 s by 2 s, 120
-    times for 10 min by 5 s).  With ``late_delay`` a watermark bounds the state
-    (rows later than that are dropped); without it every row counts.
+    times for 10 min by 5 s).  Every row counts, however late.
     """
     lines = app_lines(stream)
-    if late_delay:
-        lines = lines.withWatermark("timestamp", late_delay)
     exploded = lines.select("timestamp", F.explode(split_keep_inner("value", " ")).alias("word"))
     return (exploded.groupBy(F.window("timestamp", f"{slide_s} seconds").alias("p"), "word")
                     .agg(F.count(F.lit(1)).alias("count"))
@@ -129,8 +126,9 @@ def start_running_word_count(stream: DataFrame, table: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Running totals in checkpointed state; each trigger stores the words it changed."""
     totals = word_count(app_lines(stream))
-    return _start(totals, checkpoint, "update",
-                  lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
+    with rocksdb_state(stream.sparkSession):
+        return _start(totals, checkpoint, "update",
+                      lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
 
 
 def running_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -199,7 +197,9 @@ def start_word_counts_to_files(stream: DataFrame, folder: str, checkpoint: str,
 def read_word_count_files(spark: SparkSession, folder: str) -> DataFrame:
     try:
         text = spark.read.text(folder)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "batch_id bigint, word string, count bigint")
     parts = F.split(F.col("value"), "\t", -1)
     n = F.size(parts)
@@ -222,12 +222,13 @@ PANE_SCHEMA = "pane_start timestamp, word string, count bigint"
 
 
 def start_sliding_word_count(stream: DataFrame, table: str, checkpoint: str,
-                             slide_s: int = 2, late_delay: str | None = None,
+                             slide_s: int = 2,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep pane counts in checkpointed state; each trigger stores the panes it changed."""
-    counts = pane_word_counts(stream, slide_s, late_delay)
-    return _start(counts, checkpoint, "update",
-                  lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
+    counts = pane_word_counts(stream, slide_s)
+    with rocksdb_state(stream.sparkSession):
+        return _start(counts, checkpoint, "update",
+                      lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
 
 
 def sliding_totals(spark: SparkSession, table: str, size_s: int = 20,
@@ -280,25 +281,16 @@ def delivery_totals(spark: SparkSession, counters: str) -> DataFrame:
 
 
 def start_ad_province_counts(stream: DataFrame, table: str, quarantine_path: str,
-                             checkpoint: str, trigger: dict | None = None,
-                             redelivery_horizon: str | None = None
+                             checkpoint: str, trigger: dict | None = None
                              ) -> tuple[StreamingQuery, StreamingQuery]:
     """Live click counts per (province, ad) plus a quarantine of malformed messages.
 
     Redeliveries are dropped by a de-duplication state keyed on the message
     text, so a repeat arriving in a later batch still counts once.  That state
-    grows with the number of distinct messages, so it lives in RocksDB.  When
-    repeats are known to arrive within ``redelivery_horizon`` of the original
-    (log time), state older than that is dropped instead; a repeat arriving
-    later would then count again.
+    grows with the number of distinct messages, so it lives in RocksDB.
     """
     parsed = parse_ad_messages(stream)
-    if redelivery_horizon:
-        clicks = (valid_clicks(parsed, keep_value=True, extra=["timestamp"])
-                  .withWatermark("timestamp", redelivery_horizon)
-                  .dropDuplicatesWithinWatermark(["value"]))
-    else:
-        clicks = valid_clicks(parsed, keep_value=True).dropDuplicates(["value"])
+    clicks = valid_clicks(parsed, keep_value=True).dropDuplicates(["value"])
     counts = clicks.groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     with rocksdb_state(stream.sparkSession):
         live = _start(counts, posixpath.join(checkpoint, "counts"), "update",
@@ -374,7 +366,7 @@ def run_stream_allowlist_count(spark: SparkSession, root: str,
 def run_stream_word_counts_to_files(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_word_counts_to_files")
     _finish(start_word_counts_to_files(_replay(spark, root), f"{base}/files",
-                                       f"{base}/checkpoint"))
+                                       f"{base}/checkpoint", show_rows=20))
     return read_word_count_files(spark, f"{base}/files")
 
 

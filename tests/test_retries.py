@@ -14,7 +14,6 @@ import textwrap
 SCRIPT = textwrap.dedent("""
     import json, sys
     from pyspark import TaskContext
-    from pyspark.sql import Observation
     from shoplens.config import build_session
     from shoplens.plans import sessions as S
     from shoplens.sources.tables import load
@@ -32,10 +31,9 @@ SCRIPT = textwrap.dedent("""
     flaky = actions.mapInPandas(fail_first_attempt, actions.schema)
     results = {}
     for name, df in (("clean", actions), ("flaky", flaky)):
-        obs = Observation(name)
-        rollup = S.session_rollup_observed(df, obs)
-        total = rollup.agg({"step_count": "sum", "session_id": "count"}).collect()[0]
-        results[name] = {"counters": obs.get, "rollup": [int(total[0]), int(total[1])]}
+        sums = {c: "sum" for c in ["step_count", *S.KIND_COUNTS]}
+        total = S.session_rollup_counted(df).agg(sums).first().asDict()
+        results[name] = {k: int(v) for k, v in total.items()}
     print(json.dumps(results))
 """)
 
@@ -48,4 +46,4 @@ def test_counters_do_not_change_when_tasks_are_retried(sf_dir, tmp_path):
     assert out.returncode == 0, out.stderr[-2000:]
     results = json.loads(out.stdout.strip().splitlines()[-1])
     assert results["flaky"] == results["clean"]
-    assert results["clean"]["counters"]["actions"] > 0
+    assert results["clean"]["sum(actions)"] > 0

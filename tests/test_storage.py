@@ -146,7 +146,7 @@ def test_session_rollup_on_bucketed_actions_needs_no_shuffle(spark, sf_dir, caps
     actions = load(spark, sf_dir, "visit_actions")
     stored = ST.store_actions_by_session(spark, actions, "actions_by_session",
                                          run_dir(spark, "actions_by_session"), 8)
-    rollup = S.session_rollup(stored)
+    rollup = S.session_rollup(stored, stored_by_session=True)
     assert spark_rows(rollup) == spark_rows(S.session_rollup(actions))
     capsys.readouterr()
     rollup.explain()

@@ -192,22 +192,25 @@ def test_line_break_escaping_round_trips(spark):
                for r in df.select(J.escape_line_breaks(F.col("w")).alias("e")).collect())
 
 
-def test_watermark_is_optional_for_sliding_windows(spark, base):
+def test_very_late_rows_count_in_sliding_windows(spark, base):
     import datetime as dt
     t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
-    # Rows are judged late against the watermark of the batch before, so the late
-    # row comes two batches after the one that moves the watermark.
     drop_file(spark, base, "f1", app(["now"], ts=t0 + dt.timedelta(seconds=100)))
     drop_file(spark, base, "f2", app(["next"], start=1, ts=t0 + dt.timedelta(seconds=101)))
     drop_file(spark, base, "f3", app(["late"], start=2, ts=t0))
+    J.start_sliding_word_count(stream(spark, base), f"{base}/panes", f"{base}/ck",
+                               slide_s=2).awaitTermination()
+    words = {r.word for r in J.sliding_totals(spark, f"{base}/panes", 4, 2).collect()}
+    assert words == {"now", "next", "late"}
 
-    def words_seen(name, delay):
-        J.start_sliding_word_count(stream(spark, base), f"{base}/{name}", f"{base}/ck-{name}",
-                                   slide_s=2, late_delay=delay).awaitTermination()
-        return {r.word for r in J.sliding_totals(spark, f"{base}/{name}", 4, 2).collect()}
 
-    assert words_seen("exact", None) == {"now", "next", "late"}
-    assert words_seen("bounded", "10 seconds") == {"now", "next"}
+def test_only_a_missing_folder_reads_as_empty(spark, base, tmp_path):
+    import pytest
+    from shoplens.streaming.sinks import read_batches
+    assert J.read_word_count_files(spark, str(tmp_path / "none")).count() == 0
+    assert read_batches(spark, str(tmp_path / "none"), "word string").count() == 0
+    with pytest.raises(Exception, match="nosuchscheme"):
+        J.read_word_count_files(spark, "nosuchscheme://host/folder").count()
 
 
 def test_failed_batch_counts_once_after_restart(spark, base):
@@ -236,18 +239,3 @@ def test_failed_batch_counts_once_after_restart(spark, base):
                             f"{base}/ck").awaitTermination()
     assert tuple(J.delivery_totals(spark, f"{base}/counters").first()) == (2, 2)
     assert spark.read.parquet(f"{base}/topic").count() == 2
-
-
-def test_redelivery_horizon_bounds_dedup_state(spark, base):
-    import datetime as dt
-    t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
-    drop_file(spark, base, "f1", [("ad_log", 0, 0, t0, "1", "1 5 1 1 9")])
-    drop_file(spark, base, "f2", [("ad_log", 0, 1, t0 + dt.timedelta(minutes=10), "1",
-                                   "1 5 1 1 9"),
-                                  ("ad_log", 0, 2, t0 + dt.timedelta(minutes=11), "1",
-                                   "2 5 1 1 9")])
-    live, bad = J.start_ad_province_counts(stream(spark, base), f"{base}/ads", f"{base}/bad",
-                                           f"{base}/ck", redelivery_horizon="1 hour")
-    live.awaitTermination()
-    bad.awaitTermination()
-    assert [tuple(r) for r in J.province_counts(spark, f"{base}/ads").collect()] == [(5, 9, 2)]
