@@ -211,7 +211,7 @@ def run_piece_digests(spark: SparkSession, root: str, model_path: str | None = N
     """Encode and decode every document; report token counts and digests of both results."""
     coded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"),
                           read_model(model_path), keep_text=False)
-    ids = F.translate(F.col("piece_ids").cast("string"), "[] ", "")
+    ids = F.btrim(F.to_json("piece_ids"), F.lit("[]"))
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
