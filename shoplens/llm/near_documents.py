@@ -85,7 +85,7 @@ def sketch(found: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` whose full sets overlap enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
@@ -205,9 +205,9 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         "a", F.col("id").alias("b")).distinct()
     sets = materialize(_sets(docs, buckets.select("id").distinct(), words))
     sets = sets.dropDuplicates(["id"])
-    links = _confirmed(stars, sets, percent)
+    links = confirmed(stars, sets, percent)
     joined = components(links)
-    more = _confirmed(_left_apart(buckets, features, joined, percent), sets, percent)
+    more = confirmed(_left_apart(buckets, features, joined, percent), sets, percent)
     joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
                         .unionByName(more))
 
