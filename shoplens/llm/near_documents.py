@@ -30,17 +30,19 @@ FILTER_BITS = 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def shingle_hashes(text: str | None, words: int) -> np.ndarray:
-    """64-bit hashes of the text's word shingles, in order.
-
-    Words are split at ASCII white space and A-Z lower-cased.  A text with fewer
-    words than a shingle has one shingle of them all, and none without words.
-    """
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the words, split at ASCII white space with A-Z lower-cased."""
     found = (text or "").encode().lower().split()
     if not found:
         return np.empty(0, np.uint64)
-    hashes = pd.util.hash_array(np.array(found, dtype=object), categorize=False)
+    return pd.util.hash_array(np.array(found, dtype=object), categorize=False)
+
+
+def join_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all runs of ``words`` words, or of the whole if there are fewer."""
     size = min(words, len(hashes))
+    if not size:
+        return hashes
     mixed = np.full(len(hashes) - size + 1, size, np.uint64)
     for k in range(size):
         mixed = (mixed ^ hashes[k:len(hashes) - size + 1 + k]) * ODD[0]
@@ -48,6 +50,15 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return (mixed * ODD[1]) ^ (mixed >> np.uint64(32))
 
 
+def shingle_hashes(text: str | None, words: int) -> np.ndarray:
+    """64-bit hashes of the text's word shingles, in order.
+
+    A text with fewer words than a shingle has one shingle of them all, and
+    none without words.
+    """
+    return join_hashes(word_hashes(text), words)
+
+
 def shingles(text: str | None, words: int) -> np.ndarray:
     """The distinct shingle hashes, sorted."""
     return np.unique(shingle_hashes(text, words))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.config import materialize
 from shoplens.llm.components import components
 from shoplens.llm.leaks import WORD
-from shoplens.llm.near_documents import ODD, confirmed, shingle_hashes
+from shoplens.llm.near_documents import ODD, confirmed, join_hashes, word_hashes
 from shoplens.llm.rows import map_rows, read_table
 
 REACH = 6  # a cut has the least hash among this many words on both sides
@@ -27,24 +27,26 @@ LEAST_WORDS = 15  # shorter repeats, such as common lines, are not passages
 FILTER_BITS = 1 << 22
 
 
-def cuts(text: str) -> np.ndarray:
+def cuts(hashes: np.ndarray) -> np.ndarray:
     """Word positions where paragraphs start, with the number of words at the end."""
-    hashes = shingle_hashes(text, 1)
     if not len(hashes):
         return np.zeros(1, np.int64)
     if len(hashes) <= REACH:
         return np.array([0, len(hashes)])
     wide = np.pad(hashes, REACH, constant_values=np.iinfo(np.uint64).max)
-    least = np.lib.stride_tricks.sliding_window_view(wide, 2 * REACH + 1).min(1)
+    pairs = np.minimum(wide[:-1], wide[1:])
+    fours = np.minimum(pairs[:-2], pairs[2:])
+    before, after = (np.minimum(fours[k:k + len(hashes)], fours[k + 2:k + 2 + len(hashes)])
+                     for k in (0, REACH + 1))  # the six words on either side
     # Of equal words in reach only the first cuts, or a repeated word would cut everywhere.
-    before = np.lib.stride_tricks.sliding_window_view(wide[:-REACH - 1], REACH).min(1)
-    found = np.flatnonzero((hashes == least) & (before != hashes))
+    found = np.flatnonzero((hashes < before) & (hashes <= after))
     return np.unique(np.concatenate([[0], found, [len(hashes)]]))
 
 
 def band_keys(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the paragraphs that hold a shingle, and their band keys (a row for each)."""
-    hashes, bounds = shingle_hashes(text, WORDS), cuts(text)
+    words = word_hashes(text)
+    hashes, bounds = join_hashes(words, WORDS), cuts(words)
     starts, ends = bounds[:-1], np.maximum(bounds[1:] - WORDS + 1, bounds[:-1])
     long = np.flatnonzero(ends > starts)
     if not len(long) or bounds[-1] < WORDS:
@@ -104,11 +106,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         chosen = np.unpackbits(packed).view(bool)
 
         def read(doc, text):
-            bounds = cuts(text)
+            hashes = word_hashes(text)
+            bounds = cuts(hashes)
             ids = unit_ids(doc, np.arange(len(bounds) - 1))
             found = np.flatnonzero(chosen[ids % FILTER_BITS])
             if len(found):
-                hashes, spans = shingle_hashes(text, WORDS), [m.span() for m in WORD.finditer(text)]
+                hashes, spans = join_hashes(hashes, WORDS), [m.span() for m in WORD.finditer(text)]
                 for n in found:
                     low, high = int(bounds[n]), int(bounds[n + 1])
                     if high - low >= WORDS:
