@@ -56,7 +56,7 @@ def test_json_fields_typed_or_null(spark):
               "INFO auth >>> plain", "[1, 2]", '{"level": "A", "level": "B"}']
     got = {r.offset: r for r in M.app_log_json_fields(topic(spark, "app_log", values)).collect()}
     assert set(got) == {0, 1, 4}
-    assert got[4].level is None
+    assert got[4].level == "B"  # of a repeated key the last value counts
     assert (got[0].level, got[0].msg, got[0].latency_ms, got[0].trace_span,
             got[0].trace_retries) == ("INFO", "café", 12, "s1", 2)
     assert got[1].level is None and got[1].latency_ms is None and got[1].trace_span is None
