@@ -1,28 +1,30 @@
 """Passages that several documents share, found by their paragraphs.
 
 A text is cut into short paragraphs at words that are chosen by their own hash,
-so a passage falls into the same paragraphs wherever it stands.  Paragraphs that
-share a MinHash band are compared with the first of them, exact similarity
-decides, and connected paragraphs form one group of copies.  Neighbouring copies
-join into passages, of which all but the first are to be removed.
+so a passage falls into the same paragraphs wherever it stands.  Equal
+paragraphs are one class from the start.  Classes that share a MinHash band are
+compared with the first of them, exact similarity decides, and connected
+classes form one group of copies.  Neighbouring copies join into passages, of
+which all but the first are to be removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.config import materialize
+from shoplens.config import materialize, run_dir
 from shoplens.llm.components import components
-from shoplens.llm.leaks import WORD
 from shoplens.llm.near_documents import ODD, confirmed, join_hashes, word_hashes
 from shoplens.llm.rows import map_rows, read_table
 
 REACH = 6  # a cut has the least hash among this many words on both sides
 WORDS = 5
 PERCENT = 80
-BANDS = 2  # of two hashes each; equal paragraphs always meet, at 0.9 nineteen in twenty do
+BANDS = 2  # of two hashes each; at 0.9 nineteen pairs in twenty meet
 LEAST_WORDS = 15  # shorter repeats, such as common lines, are not passages
 FILTER_BITS = 1 << 22
 
@@ -43,31 +45,86 @@ def cuts(hashes: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([[0], found, [len(hashes)]]))
 
 
-def band_keys(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the paragraphs that hold a shingle, and their band keys (a row for each)."""
+def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's shingle hashes, and first word, last word and class of each paragraph.
+
+    The class is a hash of all the paragraph's shingles; paragraphs too short
+    to hold one are left out.
+    """
     words = word_hashes(text)
     hashes, bounds = join_hashes(words, WORDS), cuts(words)
-    starts, ends = bounds[:-1], np.maximum(bounds[1:] - WORDS + 1, bounds[:-1])
-    long = np.flatnonzero(ends > starts)
-    if not len(long) or bounds[-1] < WORDS:
-        return np.empty(0, np.int64), np.empty((0, BANDS), np.int64)
-    edges = np.stack([starts[long], ends[long]], 1).ravel()
-    padded, keys = np.append(hashes, np.uint64(0)), []
+    long = np.flatnonzero(np.diff(bounds) >= WORDS)
+    first, last = bounds[long], bounds[long + 1] - 1
+    return hashes, first, last, fold(np.add, hashes * ODD[0] ^ hashes >> np.uint64(31), first, last)
+
+
+def fold(combine: np.ufunc, values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Combine the values of all shingles inside each paragraph."""
+    if not len(first):
+        return np.empty(0, np.int64)
+    edges = np.stack([first, last - WORDS + 2], 1).ravel()
+    return combine.reduceat(np.append(values, np.uint64(0)), edges)[::2].view(np.int64)
+
+
+def band_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+    """The paragraphs' keys in each band."""
+    keys = []
     for band in range(BANDS):
         key = np.uint64(band + 1)
         for row in range(2):
-            mixed = padded * (ODD[row] + np.uint64(4 * band))
+            mixed = hashes * (ODD[row] + np.uint64(4 * band))
             mixed ^= mixed >> np.uint64(31)
-            key = (key ^ np.minimum.reduceat(mixed, edges)[::2]) * ODD[2]
+            key = (key ^ fold(np.minimum, mixed, first, last).view(np.uint64)) * ODD[2]
         keys.append(key.view(np.int64))
-    return long, np.stack(keys, 1)
+    return keys
+
+
+def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First character of every word, and the one after its last."""
+    raw = np.frombuffer(text.encode(), np.uint8)
+    inside = np.pad((raw != 32) & ((raw < 9) | (raw > 13)), 1).view(np.int8)
+    turns = np.flatnonzero(np.diff(inside))
+    if not text.isascii():  # count the bytes that begin a character
+        turns = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[turns]
+    return turns[::2], turns[1::2]
+
+
+def _slot(unit: str, doc: str) -> Column:
+    """Place of a class, as its document holds it, in a fixed-size filter."""
+    bits = F.lit(FILTER_BITS)
+    return F.pmod(F.pmod(unit, bits) + F.pmod(doc, bits) * 8191, bits)
+
+
+def _filter(slots: DataFrame) -> Callable[[], np.ndarray]:
+    """A filter of fixed size that knows the given slots."""
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[slots.distinct().toPandas().iloc[:, 0].to_numpy(np.int64)] = True
+    packed = np.packbits(wanted)
+    return lambda: np.unpackbits(packed).view(bool)
+
 
+def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
+    """``id, shingles`` for each ``id`` of ``units``, read from the document ``doc``."""
+    known_docs = _filter(units.select(F.pmod("doc", F.lit(FILTER_BITS))))
+    known_units = _filter(units.select(_slot("id", "doc")))
 
-def unit_ids(doc: int, numbers: np.ndarray) -> np.ndarray:
-    """A 64-bit id for each numbered paragraph of a document."""
-    mixed = (np.array([doc % 2**64], np.uint64) * ODD[0]) ^ (numbers.astype(np.uint64) + ODD[1]) * ODD[2]
-    mixed = (mixed ^ mixed >> np.uint64(32)) * ODD[1]
-    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
+    def start():
+        docs_wanted, units_wanted = known_docs(), known_units()
+
+        def read(doc, text):
+            if not docs_wanted[doc % FILTER_BITS]:
+                return
+            hashes, first, last, classes = paragraphs(text)
+            slots = (classes % FILTER_BITS + doc % FILTER_BITS * 8191) % FILTER_BITS
+            for n in np.flatnonzero(units_wanted[slots]):
+                yield (int(classes[n]), doc,
+                       np.unique(hashes[first[n]:last[n] - WORDS + 2]).view(np.int64))
+
+        return read
+
+    # The filters may let others through, and a document may repeat a paragraph.
+    sets = map_rows(docs, "id long, doc long, shingles array<long>", start)
+    return sets.join(units, ["id", "doc"], "left_semi").dropDuplicates(["id"]).drop("doc")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,61 +135,62 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Null texts and rows without id hold no passage; repeats inside one document
     do not count.  Ids must be unique.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where(
         "doc is not null and text is not null")
+    keys = [f"key{band}" for band in range(BANDS)]
+
+    def start():
+        def cut(doc, text):
+            hashes, first, last, classes = paragraphs(text)
+            if len(first):
+                starts, ends = word_spans(text)
+                yield (doc, classes, *band_keys(hashes, first, last), first.astype(np.int32),
+                       (last - first + 1).astype(np.int32), starts[first].astype(np.int32),
+                       ends[last].astype(np.int32))
+
+        return cut
+
+    arrays = ["unit", *keys, "word", "words", "start", "end"]
+    types = ["long"] * (1 + BANDS) + ["int"] * 4
+    folder = run_dir(spark, "passages")
+    map_rows(docs, ", ".join(["doc long", *(f"{a} array<{t}>" for a, t in zip(arrays, types))]),
+             start).write.parquet(f"{folder}/paragraphs")
+    cut_docs = spark.read.parquet(f"{folder}/paragraphs")
+
+    def places(*columns: str) -> DataFrame:
+        return cut_docs.select("doc", F.inline(F.arrays_zip(*columns)))
+
+    places("unit", *keys).groupBy("unit").agg(
+        F.min("doc").alias("doc"), F.max("doc").alias("last"),
+        *(F.min(key).alias(key) for key in keys)).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+
+    keyed = classes.select(F.explode(F.array(*keys)).alias("key"), "unit", "doc")
+    firsts = keyed.groupBy("key").agg(F.min("unit").alias("a"), F.min_by("doc", "unit").alias("a_doc"),
+                                      F.max("unit").alias("most")).where("a < most").drop("most")
+    stars = materialize(keyed.join(firsts, "key").where("a <> unit").select(
+        "a", "a_doc", F.col("unit").alias("b"), F.col("doc").alias("b_doc")).distinct())
+    ends = stars.select(F.inline(F.array(
+        F.struct(F.col("a").alias("id"), F.col("a_doc").alias("doc")),
+        F.struct(F.col("b").alias("id"), F.col("b_doc").alias("doc"))))).distinct()
+    sets = materialize(_shingle_sets(docs, ends))
+    near = components(confirmed(stars.select("a", "b"), sets, PERCENT))
 
-    def keying():
-        def keyed(doc, text):
-            numbers, keys = band_keys(text)
-            yield doc, np.repeat(unit_ids(doc, numbers), BANDS), keys.ravel()
-
-        return keyed
-
-    keyed = map_rows(docs, "doc long, units array<long>, keys array<long>", keying)
-    places = keyed.select("doc", F.explode(F.arrays_zip("units", "keys")).alias("p")).select(
-        F.col("p.keys").alias("key"), "doc", F.col("p.units").alias("unit"))
-    firsts = places.groupBy("key").agg(F.min(F.struct("doc", "unit")).alias("first"),
-                                       F.max("doc").alias("last")).where("first.doc < last")
-    stars = materialize(places.join(firsts, "key").select(
-        F.col("first.unit").alias("a"), F.col("unit").alias("b")).distinct())
-
-    ends = stars.select(F.explode(F.array("a", "b")).alias("unit"))
-    slots = ends.select(F.pmod("unit", F.lit(FILTER_BITS)).cast("int").alias("slot")).distinct()
-    wanted = np.zeros(FILTER_BITS, bool)
-    wanted[slots.toPandas()["slot"].to_numpy(np.int64)] = True
-    packed = np.packbits(wanted)
-
-    def reading():
-        chosen = np.unpackbits(packed).view(bool)
-
-        def read(doc, text):
-            hashes = word_hashes(text)
-            bounds = cuts(hashes)
-            ids = unit_ids(doc, np.arange(len(bounds) - 1))
-            found = np.flatnonzero(chosen[ids % FILTER_BITS])
-            if len(found):
-                hashes, spans = join_hashes(hashes, WORDS), [m.span() for m in WORD.finditer(text)]
-                for n in found:
-                    low, high = int(bounds[n]), int(bounds[n + 1])
-                    if high - low >= WORDS:
-                        yield (int(ids[n]), doc, int(n), spans[low][0], spans[high - 1][1], high - low,
-                               np.unique(hashes[low:high - WORDS + 1]).view(np.int64))
-
-        return read
-
-    units = materialize(map_rows(docs, "id long, doc long, number int, start int, end int, "
-                                 "words int, shingles array<long>", reading))
-    links = confirmed(stars.where("a <> b"), units.select("id", "shingles"), PERCENT)
-    copies = units.drop("shingles").join(components(links), "id")
     # A group counts if it spans documents; its first place stays.
-    groups = copies.groupBy("component").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = copies.join(groups.where("first < last"), "component").withColumn(
+    groups = classes.select(F.col("unit").alias("id"), "doc", "last").join(near, "id", "left").where(
+        "component is not null or doc < last").withColumn("component", F.coalesce("component", "id"))
+    spread = groups.groupBy("component").agg(F.min("doc").alias("first"), F.max("last").alias("last"))
+    shared = groups.select(F.col("id").alias("unit"), "component").join(
+        spread.where("first < last").drop("last"), "component")
+    copies = places("unit", "word", "words", "start", "end").join(shared, "unit").withColumn(
         "kept", F.col("doc") == F.col("first"))
-    order = Window.partitionBy("doc", "kept").orderBy("number")
-    run = F.col("number") - F.row_number().over(order)
-    passages = shared.withColumn("run", run).groupBy("doc", "kept", "run").agg(
+    # A passage goes on where a copy starts at the word after the last one.
+    order = Window.partitionBy("doc", "kept").orderBy("word")
+    run = F.col("word") + F.col("words") - F.sum("words").over(order)
+    passages = copies.withColumn("run", run).groupBy("doc", "kept", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.min_by("component", "number").alias("group"))
+        F.min_by("component", "word").alias("group"))
     return passages.where(F.col("words") >= LEAST_WORDS).select(
         F.col("doc").alias(id_col), "start", "end", "words", "group", "kept")
 
