@@ -116,14 +116,23 @@ def _evidence(marginals: list[float]) -> float:
     return float(np.log(1e-3 - np.log1p(-np.clip(marginals, 0, 1 - 1e-9)).sum()))
 
 
-def explain(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
-    """Fewest beginnings that occur in all explicable toxic documents and hardly in clean ones."""
-    often = Counter(name for names in toxic for name in names)
-    elsewhere = Counter(name for names in clean for name in names if name in often)
+def _names(text: str) -> set[str]:
+    """All beginnings of a text's words."""
+    return {name for word in set(WORD.findall(text.lower())) for name in _beginnings(word)}
+
+
+def explain(toxic: list[str], clean: list[str]) -> list[str]:
+    """Fewest beginnings that occur in all explicable toxic documents and hardly in clean ones.
+
+    A document has many more beginnings than words, so they are made anew for
+    each pass, one document at a time, and only telling ones are held.
+    """
+    often = Counter(name for text in toxic for name in _names(text))
+    often = {name: n for name, n in often.items() if n >= LEAST_DOCS}
+    elsewhere = Counter(name for text in clean for name in _names(text) if name in often)
     share = len(clean) / max(1, len(toxic))
-    telling = {name for name, n in often.items()
-               if n >= LEAST_DOCS and elsewhere[name] <= CLEAN_SHARE * n * share}
-    left, chosen = [names & telling for names in toxic], []
+    telling = {name for name, n in often.items() if elsewhere[name] <= CLEAN_SHARE * n * share}
+    left, chosen = [_names(text) & telling for text in toxic], []
     while left:
         counts = Counter(name for names in left for name in names)
         if not counts:
@@ -173,10 +182,8 @@ def _train(features: np.ndarray, labels: np.ndarray, size: int) -> tuple[np.ndar
 
 def fit_chain(texts: list[str], labels: list[int], toxic_share: float) -> Chain:
     """Train on labelled texts; ``toxic_share`` is the share of toxic documents at large."""
-    names = [{name for word in set(WORD.findall(text.lower())) for name in _beginnings(word)}
-             for text in texts]
-    chosen = explain([n for n, y in zip(names, labels) if y], [n for n, y in zip(names, labels) if not y])
-    del names
+    chosen = explain([text for text, label in zip(texts, labels) if label],
+                     [text for text, label in zip(texts, labels) if not label])
     chain = Chain({name: i for i, name in enumerate(chosen, 1)}, np.zeros(len(chosen) + 1),
                   np.zeros((2, 2)))
     if not chosen:
