@@ -34,7 +34,7 @@ WIDE = {
              r"(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[a-z0-9-]{1,63}+){1,5}",
     "phone": r"(?<![0-9+.-])(?<!\+[0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
     "secret": r"(?i)\b(?:password|passwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}"
-              r"[\"']?[^\s\"']{6,200}+",
+              r"[\"']?[^\s\"']{6,}+",
 }
 # A text without the mark of a kind is not searched for it.
 MARKS = {"email": r"@|(?i)[(\[] ?at ?[)\]]", "ip": "[0-9]\\.[0-9]", "card": "[0-9]", "phone": "[0-9]",
@@ -42,7 +42,8 @@ MARKS = {"email": r"@|(?i)[(\[] ?at ?[)\]]", "ip": "[0-9]\\.[0-9]", "card": "[0-
 
 SHAPES = {"email": r"(?i)\.[a-z]{2,10}$|dot ?[)\]] ?[a-z]{2,10}$", "ip": "", "card": "",
           "phone": r"^\([0-9]{3}\) |^([0-9]{3})([ .-])[0-9]{3}\2[0-9]{4}$",
-          "secret": r"(?=.*[0-9])[^\s=:]{8,}$"}
+          # Tried once per run of characters, so a very long value stays linear; = may pad its end.
+          "secret": r"(?<![^\s=:])(?=[^\s=:]{8})[^\s=:0-9]*+[0-9][^\s=:]*+={0,2}$"}
 WORDS = {"email": r"(?i)(?:com|net|org|edu|gov|io|info|de|fr|es|uk)$", "ip": "", "card": "",
          "phone": r"^\(?[2-9][0-9]{2}\)?.[2-9]", "secret": r"(?i)^(?:password|passwd|token|secret|api)"}
 CUES = {"email": r"(?i)mail|contact|write|reach|address", "ip": "", "card": "",
@@ -97,9 +98,14 @@ def _candidates(text: Column) -> Column:
 
 
 def _apart(found: Column) -> Column:
-    """Proposals that overlap no certain span."""
+    """Proposals that overlap no certain span, and secrets that go on after it.
+
+    A long secret may hold what looks like a card number or an address.
+    """
+    secret = KINDS.index("secret")
     return F.filter(found["proposed"], lambda p: ~F.exists(
-        found["certain"], lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"])))
+        found["certain"], lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"])
+        & ((p["kind"] != secret) | (c["end"] >= p["end"]))))
 
 
 def _by_kind(span: Column, patterns: dict[str, str], value: str) -> Column:
