@@ -16,6 +16,17 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert counts[4] == counts[3]
 
 
+def test_one_copy_stays_where_ids_repeat_or_are_missing(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a")), (7, text("a")), (7, text("a")), (3, text("a") + " more"), (7, text("b")),
+            (None, text("c")), (None, text("c")), (None, text("d")), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=repr) == sorted(
+        [(3, text("a") + " more"), (7, text("b")), (None, text("c")), (None, text("d")), (8, None),
+         (8, None)], key=repr)
+
+
 def test_whole_run_leaves_no_leak_and_no_address(spark):
     root = data_dir("sf0.01")
     rows = corpus_pipeline.run(spark, root).collect()
