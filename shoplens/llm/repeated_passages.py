@@ -4,13 +4,14 @@ A text is cut into short paragraphs at words that are chosen by their own hash,
 so a passage falls into the same paragraphs wherever it stands.  Equal
 paragraphs are one class from the start.  Classes that share a MinHash band are
 compared with the first of them, exact similarity decides, and connected
-classes form one group of copies.  Neighbouring copies join into passages, of
-which all but the first are to be removed.
+classes form one group of copies.  Neighbouring copies join into passages, which
+grow word by word as far as another document goes on alike.  All but the first
+are to be removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from shoplens.llm.components import components
 from shoplens.llm.near_documents import ODD, confirmed, join_hashes, word_hashes
 from shoplens.llm.rows import map_rows, read_table
 
-REACH = 6  # a cut has the least hash among this many words on both sides
+REACH = 4  # a cut has the least hash among this many words on both sides
 WORDS = 5
 PERCENT = 80
 BANDS = 2  # of two hashes each; at 0.9 nineteen pairs in twenty meet
@@ -38,8 +39,7 @@ def cuts(hashes: np.ndarray) -> np.ndarray:
     wide = np.pad(hashes, REACH, constant_values=np.iinfo(np.uint64).max)
     pairs = np.minimum(wide[:-1], wide[1:])
     fours = np.minimum(pairs[:-2], pairs[2:])
-    before, after = (np.minimum(fours[k:k + len(hashes)], fours[k + 2:k + 2 + len(hashes)])
-                     for k in (0, REACH + 1))  # the six words on either side
+    before, after = (fours[k:k + len(hashes)] for k in (0, REACH + 1))  # the words on either side
     # Of equal words in reach only the first cuts, or a repeated word would cut everywhere.
     found = np.flatnonzero((hashes < before) & (hashes <= after))
     return np.unique(np.concatenate([[0], found, [len(hashes)]]))
@@ -89,6 +89,40 @@ def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
+def edges(doc: int, text: str, word: list[int], words: list[int], component: list[int],
+          first: list[int]) -> Iterator[tuple]:
+    """Both edges of each copied paragraph, with the words beyond them.
+
+    ``run`` names the run of copies that ends at the edge, by its first word,
+    and ``own`` is the number of words up to the next run; both are null inside
+    a run.  A key stands for the group and all words from the edge up to one.
+    """
+    hashes, (starts, ends) = word_hashes(text), word_spans(text)
+    bounds = cuts(hashes)
+    order = np.argsort(word)
+    low, group = np.array(word)[order], np.array(component)[order]
+    high, kept = low + np.array(words)[order], np.array(first)[order] == doc
+    breaks = np.flatnonzero((low[1:] != high[:-1]) | (kept[1:] != kept[:-1])) + 1
+    heads, tails = np.append(0, breaks), np.append(breaks, len(low)) - 1
+    run = np.repeat(heads, tails - heads + 1)
+    # Had a text gone on alike past the next cut and its reach, that paragraph would be a copy too.
+    least = np.maximum(bounds[np.maximum(np.searchsorted(bounds, low) - 1, 0)] - REACH, 0)
+    most = np.minimum(bounds[np.minimum(np.searchsorted(bounds, high) + 1, len(bounds) - 1)] + REACH,
+                      len(hashes))
+    for n, head in enumerate(run):
+        name, seed = int(low[head]), group[n:n + 1].view(np.uint64) * ODD[0]
+        for side, edge, char, beyond, chars, last, room in (
+                (-1, low[n], starts[low[n]], hashes[least[n]:low[n]][::-1],
+                 starts[least[n]:low[n]][::-1], n == head, low[n] - (high[n - 1] if n else 0)),
+                (1, high[n], ends[high[n] - 1], hashes[high[n]:most[n]], ends[high[n]:most[n]],
+                 n + 1 == len(run) or run[n + 1] != head,
+                 (low[n + 1] if n + 1 < len(run) else len(hashes)) - high[n])):
+            mixed = (beyond ^ np.arange(1, len(beyond) + 1, dtype=np.uint64) * ODD[1]) * ODD[2]
+            keys = np.cumsum(mixed ^ mixed >> np.uint64(31), dtype=np.uint64) + seed + np.uint64(side + 1)
+            yield (doc, name if last else None, bool(kept[n]), int(group[head]), side, int(edge),
+                   int(char), int(room) if last else None, keys.view(np.int64), chars.astype(np.int32))
+
+
 def _slot(unit: str, doc: str) -> Column:
     """Place of a class, as its document holds it, in a fixed-size filter."""
     bits = F.lit(FILTER_BITS)
@@ -144,15 +178,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         def cut(doc, text):
             hashes, first, last, classes = paragraphs(text)
             if len(first):
-                starts, ends = word_spans(text)
                 yield (doc, classes, *band_keys(hashes, first, last), first.astype(np.int32),
-                       (last - first + 1).astype(np.int32), starts[first].astype(np.int32),
-                       ends[last].astype(np.int32))
+                       (last - first + 1).astype(np.int32))
 
         return cut
 
-    arrays = ["unit", *keys, "word", "words", "start", "end"]
-    types = ["long"] * (1 + BANDS) + ["int"] * 4
+    arrays = ["unit", *keys, "word", "words"]
+    types = ["long"] * (1 + BANDS) + ["int"] * 2
     folder = run_dir(spark, "passages")
     map_rows(docs, ", ".join(["doc long", *(f"{a} array<{t}>" for a, t in zip(arrays, types))]),
              start).write.parquet(f"{folder}/paragraphs")
@@ -183,16 +215,36 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spread = groups.groupBy("component").agg(F.min("doc").alias("first"), F.max("last").alias("last"))
     shared = groups.select(F.col("id").alias("unit"), "component").join(
         spread.where("first < last").drop("last"), "component")
-    copies = places("unit", "word", "words", "start", "end").join(shared, "unit").withColumn(
-        "kept", F.col("doc") == F.col("first"))
-    # A passage goes on where a copy starts at the word after the last one.
-    order = Window.partitionBy("doc", "kept").orderBy("word")
-    run = F.col("word") + F.col("words") - F.sum("words").over(order)
-    passages = copies.withColumn("run", run).groupBy("doc", "kept", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.min_by("component", "word").alias("group"))
+    copies = places("unit", "word", "words").join(shared, "unit").groupBy("doc").agg(
+        F.collect_list(F.struct("word", "words", "component", "first")).alias("copies"))
+    map_rows(docs.join(copies, "doc").select("doc", "text", "copies.word", "copies.words",
+                                             "copies.component", "copies.first"),
+             "doc long, run int, kept boolean, group long, side int, word int, char int, own int, "
+             "keys array<long>, chars array<int>", lambda: edges).write.parquet(f"{folder}/edges")
+    found = spark.read.parquet(f"{folder}/edges")
+
+    # A passage goes on while another document does, and a copy while an earlier one does.
+    alike = found.select("doc", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    names = ["doc", "run", "kept", "group"]
+    ends = found.where("run is not null")
+    steps = ends.select(*names, "side", "word", "own", F.posexplode(F.arrays_zip("keys", "chars"))).where(
+        "pos < own").select(*names, (F.col("word") + F.col("side") * (F.col("pos") + 1)).alias("word"),
+                            F.col("col.chars").alias("char"), F.col("col.keys").alias("key"))
+    grown = steps.join(alike, "key").where("kept or first < doc").select(*names, "word", "char")
+    runs = ends.select(*names, "word", "char").unionByName(grown).groupBy(*names).agg(
+        F.min("word").alias("low"), F.max("word").alias("high"),
+        F.min("char").alias("start"), F.max("char").alias("end"))
+
+    # Runs that have grown together are one passage.
+    order = Window.partitionBy("doc", "kept").orderBy("low", "run")
+    before = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = runs.withColumn("apart", F.coalesce(F.col("low") > before, F.lit(True)).cast("int")).withColumn(
+        "passage", F.sum("apart").over(order)).groupBy("doc", "kept", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("high") - F.min("low")).alias("words"), F.min_by("group", "low").alias("group"))
     return passages.where(F.col("words") >= LEAST_WORDS).select(
-        F.col("doc").alias(id_col), "start", "end", "words", "group", "kept")
+        F.col("doc").alias(id_col), "start", "end", F.col("words").cast("long").alias("words"), "group", "kept")
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
