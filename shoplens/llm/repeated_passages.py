@@ -2,9 +2,10 @@
 
 A text is cut into short paragraphs at words that are chosen by their own hash,
 so a passage falls into the same paragraphs wherever it stands.  Equal
-paragraphs are one class from the start.  Classes that share a MinHash band are
-compared with the first of them, exact similarity decides, and connected
-classes form one group of copies.  Neighbouring copies join into passages, which
+paragraphs are one class from the start.  Every class has so many of its least
+MinHash values as keys that similar ones share a key.  Classes are compared with
+the first of their key, then those still apart with each other, block by block.
+Exact similarity decides, and connected classes form one group of copies.  Neighbouring copies join into passages, which
 grow word by word as far as another document goes on alike.  All but the first
 are to be removed.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ from shoplens.llm.rows import map_rows, read_table
 REACH = 4  # a cut has the least hash among this many words on both sides
 WORDS = 5
 PERCENT = 80
-BANDS = 2  # of two hashes each; at 0.9 nineteen pairs in twenty meet
+PAIRED = 24  # shingles up to which keys are made of two hashes, not one
+SMALLEST = PERCENT // (100 - PERCENT)  # smaller sets are similar only if equal
+BLOCK = 256  # classes of a key in one block
+HIGH, LOW = np.tril_indices(PAIRED, -1)  # pairs of ranks, those of the least hashes first
 LEAST_WORDS = 15  # shorter repeats, such as common lines, are not passages
 FILTER_BITS = 1 << 22
 
@@ -66,17 +71,37 @@ def fold(combine: np.ufunc, values: np.ndarray, first: np.ndarray, last: np.ndar
     return combine.reduceat(np.append(values, np.uint64(0)), edges)[::2].view(np.int64)
 
 
-def band_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-    """The paragraphs' keys in each band."""
-    keys = []
-    for band in range(BANDS):
-        key = np.uint64(band + 1)
-        for row in range(2):
-            mixed = hashes * (ODD[row] + np.uint64(4 * band))
-            mixed ^= mixed >> np.uint64(31)
-            key = (key ^ fold(np.minimum, mixed, first, last).view(np.uint64)) * ODD[2]
+def near_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the paragraph of each; similar but unequal paragraphs always share one.
+
+    Sets of ``n`` that have ``least`` members in common share at least ``k`` of
+    their ``n - least + k`` smallest hashes.  Pairs of these are rarer than single
+    ones, but too many for long paragraphs.
+    """
+    sizes = last - first - WORDS + 2
+    owner = np.repeat(np.arange(len(first)), sizes)
+    mixed = hashes[np.arange(len(owner)) + (first - np.cumsum(sizes) + sizes)[owner]] * ODD[0]
+    mixed ^= mixed >> np.uint64(31)
+    order = np.lexsort((mixed, owner))
+    mixed = mixed[order]
+    fresh = np.append(True, (mixed[1:] != mixed[:-1]) | (owner[1:] != owner[:-1]))[:len(mixed)]
+    mixed, n = mixed[fresh], np.bincount(owner[fresh], minlength=len(first))
+    begin, spare = np.cumsum(n) - n, n + (-PERCENT * n // 100)
+    # Sets too small to lack a member have no similar ones.
+    paired = np.where((n >= SMALLEST) & (n <= PAIRED),
+                      (spare + 2) * (spare + 1) // 2, 0)
+    single = np.where(100 * n >= PERCENT * (PAIRED + 1), spare + 1, 0)
+    keys, owners = [], []
+    for count, pairs in ((paired, True), (single, False)):
+        of = np.repeat(np.arange(len(first)), count)
+        at = np.arange(len(of)) - (np.cumsum(count) - count)[of]
+        if pairs:
+            key = (mixed[begin[of] + LOW[at]] * ODD[1]) ^ mixed[begin[of] + HIGH[at]]
+        else:
+            key = mixed[begin[of] + at] * ODD[2]
         keys.append(key.view(np.int64))
-    return keys
+        owners.append(of)
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +186,37 @@ def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
     return sets.join(units, ["id", "doc"], "left_semi").dropDuplicates(["id"]).drop("doc")
 
 
+def _left_apart(members: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """Links between similar classes that share a key but no component yet."""
+    placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int")
+    open_keys = placed.groupBy("key").agg(blocks.alias("blocks"), F.min("component").alias("least"),
+                                          F.max("component").alias("most")).where("least < most")
+    dealt = (placed.join(open_keys.select("key", "blocks"), "key")
+                   .withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                   .select("id", "component", "key", "mine", F.least("mine", "other").alias("low"),
+                           F.greatest("mine", "other").alias("high")).join(sets, "id"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, component, mine = (group[c].to_numpy() for c in ("id", "component", "mine"))
+        sizes = group["shingles"].map(len).to_numpy()
+        _, column = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True)
+        row, both = np.repeat(np.arange(len(ids)), sizes), np.zeros((len(ids), len(ids)), np.float32)
+        for start in range(0, int(column.max()) + 1, 4096):
+            part = (column >= start) & (column < start + 4096)
+            held = np.zeros((len(ids), min(4096, int(column.max()) + 1 - start)), np.float32)
+            held[row[part], column[part] - start] = 1
+            both += held @ held.T
+        near = 100 * both >= PERCENT * (sizes[:, None] + sizes - both)
+        low, high = group["low"].iat[0], group["high"].iat[0]
+        near &= (component[:, None] != component) & (mine == high) & (mine == low)[:, None]
+        a, b = np.nonzero(near)
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+
+    return dealt.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, start, end, words, group, kept`` for every passage that another document shares.
 
@@ -172,42 +228,42 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where(
         "doc is not null and text is not null")
-    keys = [f"key{band}" for band in range(BANDS)]
 
     def start():
         def cut(doc, text):
             hashes, first, last, classes = paragraphs(text)
             if len(first):
-                yield (doc, classes, *band_keys(hashes, first, last), first.astype(np.int32),
-                       (last - first + 1).astype(np.int32))
+                keys, owners = near_keys(hashes, first, last)
+                yield (doc, classes, first.astype(np.int32), (last - first + 1).astype(np.int32),
+                       keys, classes[owners])
 
         return cut
 
-    arrays = ["unit", *keys, "word", "words"]
-    types = ["long"] * (1 + BANDS) + ["int"] * 2
     folder = run_dir(spark, "passages")
-    map_rows(docs, ", ".join(["doc long", *(f"{a} array<{t}>" for a, t in zip(arrays, types))]),
-             start).write.parquet(f"{folder}/paragraphs")
+    map_rows(docs, "doc long, unit array<long>, word array<int>, words array<int>, key array<long>, "
+             "owner array<long>", start).write.parquet(f"{folder}/paragraphs")
     cut_docs = spark.read.parquet(f"{folder}/paragraphs")
 
     def places(*columns: str) -> DataFrame:
         return cut_docs.select("doc", F.inline(F.arrays_zip(*columns)))
 
-    places("unit", *keys).groupBy("unit").agg(
-        F.min("doc").alias("doc"), F.max("doc").alias("last"),
-        *(F.min(key).alias(key) for key in keys)).write.parquet(f"{folder}/classes")
+    places("unit").groupBy("unit").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).write.parquet(
+        f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    keyed = classes.select(F.explode(F.array(*keys)).alias("key"), "unit", "doc")
-    firsts = keyed.groupBy("key").agg(F.min("unit").alias("a"), F.min_by("doc", "unit").alias("a_doc"),
-                                      F.max("unit").alias("most")).where("a < most").drop("most")
-    stars = materialize(keyed.join(firsts, "key").where("a <> unit").select(
-        "a", "a_doc", F.col("unit").alias("b"), F.col("doc").alias("b_doc")).distinct())
+    keyed = places("key", "owner")
+    firsts = keyed.groupBy("key").agg(F.min("owner").alias("a"), F.min_by("doc", "owner").alias("a_doc"),
+                                      F.max("owner").alias("most")).where("a < most").drop("most")
+    stars = materialize(keyed.join(firsts, "key").where("a <> owner").groupBy(
+        "key", "a", "a_doc", F.col("owner").alias("b")).agg(F.min("doc").alias("b_doc")))
     ends = stars.select(F.inline(F.array(
         F.struct(F.col("a").alias("id"), F.col("a_doc").alias("doc")),
-        F.struct(F.col("b").alias("id"), F.col("b_doc").alias("doc"))))).distinct()
+        F.struct(F.col("b").alias("id"), F.col("b_doc").alias("doc"))))).groupBy("id").agg(
+            F.min("doc").alias("doc"))
     sets = materialize(_shingle_sets(docs, ends))
-    near = components(confirmed(stars.select("a", "b"), sets, PERCENT))
+    near = components(confirmed(stars.select("a", "b").distinct(), sets, PERCENT))
+    more = _left_apart(stars.select("key", F.col("b").alias("id")), sets, near)
+    near = components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     # A group counts if it spans documents; its first place stays.
     groups = classes.select(F.col("unit").alias("id"), "doc", "last").join(near, "id", "left").where(
