@@ -15,10 +15,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+
+from shoplens.llm.rows import map_stream
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LEAST_WORDS = 24  # of a run
@@ -207,29 +207,22 @@ def find_periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Repeated ids and rows are kept; other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, runs {RUNS}, collapsed string"
-    types = to_arrow_schema(rows.sparkSession.createDataFrame([], schema).schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush():
-            found = list(zip(*_search(texts)))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(column, field.type) for column, field in zip([ids, *found], types)],
-                schema=types)
+    kind = rows.schema["id"].dataType.simpleString()
 
+    def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         ids, texts, size = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                ids.append(doc_id.as_py())
-                texts.append(WORD.findall(text.as_py()))
-                size += len(texts[-1])
-                if size >= WORDS_AT_ONCE:
-                    yield flush()
-                    ids, texts, size = [], [], 0
+        for doc_id, text in rows:
+            ids.append(doc_id)
+            texts.append(WORD.findall(text))
+            size += len(texts[-1])
+            if size >= WORDS_AT_ONCE:
+                yield from ((i, *found) for i, found in zip(ids, _search(texts)))
+                ids, texts, size = [], [], 0
         if ids:
-            yield flush()
+            yield from ((i, *found) for i, found in zip(ids, _search(texts)))
 
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return map_stream(rows, f"id {kind}, runs {RUNS}, collapsed string",
+                      search).withColumnRenamed("id", id_col)
 
 
 def strongest_run(runs: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,22 @@ def map_rows(frame: DataFrame, schema: str,
     return frame.mapInArrow(run, schema)
 
 
+def map_stream(frame: DataFrame, schema: str, function: Callable[[Iterator[tuple]], Iterator[Sequence]],
+               rows_per_batch: int = 256) -> DataFrame:
+    """Replace each partition's rows by those that a generator makes of them, in their order."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, rows_per_batch) for batch in batches
+                 for at in range(0, batch.num_rows, rows_per_batch))
+        made = function(row for part in parts
+                        for row in zip(*(column.to_pylist() for column in part.columns)))
+        while out := list(islice(made, rows_per_batch)):
+            yield _batch(out, types)
+
+    return frame.mapInArrow(run, schema)
+
+
 def add_columns(docs: DataFrame, text_col: str, added: dict[str, str],
                 start: Callable[[], Callable[[str], Sequence]], keep_text: bool = True) -> DataFrame:
     """Append columns that a function makes of each row's text (null counts as empty).
