@@ -15,11 +15,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoplens.config import DEFAULT_CONF
-from shoplens.plans import (ads, messages, ratings, sales, sessions, storage, traffic, trips,
-                            users, weblogs)
+from shoplens.plans import (ads, messages, ratings, sales, sessions, shop, storage, traffic,
+                            trips, users, weblogs)
 from shoplens.streaming import jobs as streams
 
-MODULES = [sessions, ads, traffic, sales, users, messages, weblogs, ratings, trips, storage,
+MODULES = [sessions, shop, ads, traffic, sales, users, messages, weblogs, ratings, trips, storage,
            streams]
 
 

@@ -52,3 +52,23 @@ def strict_int(col: Column | str, type_name: str = "int") -> Column:
     """Signed ASCII integer text to a number; null for anything else or on overflow."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(SIGNED_INT), c.try_cast(type_name))
+
+
+def escape_field(col: Column | str, sep: str) -> Column:
+    """Text as one field of one line: backslashes, ``sep`` and line breaks are written as
+    ``\\\\``, ``\\s``, ``\\n`` and ``\\r``, and null as ``\\N``."""
+    c = F.col(col) if isinstance(col, str) else col
+    for plain, escaped in (("\\", "\\\\"), (sep, "\\s"), ("\n", "\\n"), ("\r", "\\r")):
+        c = F.replace(c, F.lit(plain), F.lit(escaped))
+    return F.coalesce(c, F.lit("\\N"))
+
+
+def unescape_field(col: Column, sep: str) -> Column:
+    """The text that ``escape_field`` wrote."""
+    def restore(piece: Column) -> Column:
+        for plain, escaped in ((sep, "\\s"), ("\n", "\\n"), ("\r", "\\r")):
+            piece = F.replace(piece, F.lit(escaped), F.lit(plain))
+        return piece
+
+    text = F.array_join(F.transform(F.split(col, r"\\\\", -1), restore), "\\")
+    return F.when(col == "\\N", F.lit(None)).when(F.contains(col, F.lit("\\")), text).otherwise(col)

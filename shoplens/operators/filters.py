@@ -84,6 +84,16 @@ def filter_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
     return df.where(_definite(F.col(col).startswith(F.lit(prefix))))
 
 
-def filter_date_range(df: DataFrame, col: str, start: str, end: str) -> DataFrame:
-    """``start < col <= end`` compared as text: the start day is excluded."""
-    return df.where((F.col(col) > F.lit(start)) & (F.col(col) <= F.lit(end)))
+def date_range_test(col: str, start: str | None = None, end: str | None = None) -> Column:
+    """``start < col <= end`` compared as text: the start day is excluded.  An unset bound passes."""
+    test = F.lit(True)
+    if not is_unset(start):
+        test = F.col(col) > F.lit(start)
+    if not is_unset(end):
+        test = test & (F.col(col) <= F.lit(end))
+    return test
+
+
+def filter_date_range(df: DataFrame, col: str, start: str | None, end: str | None) -> DataFrame:
+    """Rows that pass ``date_range_test``, which reaches the scan."""
+    return df.where(date_range_test(col, start, end))

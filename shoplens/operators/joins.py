@@ -78,19 +78,44 @@ def range_lookup(points: DataFrame, number_col: str, ranges: DataFrame, start_co
     return joined.drop(keyed["_bucket"]).drop(expanded["_bucket"])
 
 
-def join_pairs(df: DataFrame, on: str, id_col: str, ordered: bool = False) -> DataFrame:
+BLOCK_ROWS = 1_000  # rows of a key that are paired with others at once
+
+
+def join_pairs(df: DataFrame, on: str, id_col: str, ordered: bool = False,
+               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Self equi-join on ``on``: pairs of rows with different ``id_col`` values.
 
     Every other column appears twice, prefixed ``l_`` and ``r_``.  With
     ``ordered`` both (a, b) and (b, a) are produced (``<>``); otherwise each
-    unordered pair once with ``l_id < r_id``.  Both sides are the same
-    relation, so the shuffle on ``on`` is computed once and reused; the output
-    grows with the square of each key's row count.
+    unordered pair once with ``l_id < r_id``.
+
+    The output grows with the square of a key's row count, so a key's rows are
+    cut into blocks of about ``block_rows``, and each two blocks are paired on
+    their own.  A key with one block travels once, and the pairs of a crowded
+    key come from many tasks.  Both sides are one relation, whose shuffle is
+    reused.
     """
-    x, y = df.alias("x"), df.alias("y")
+    crowded = (df.groupBy(F.col(on).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+                 .where(F.col("_rows") > block_rows)
+                 .select("_key", F.ceil(F.col("_rows") / block_rows).cast("int").alias("_blocks")))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    placed = df.join(crowded, F.col(on) == F.col("_key"), "left").select(
+        *df.columns, F.pmod(F.xxhash64(id_col), blocks).cast("int").alias("_mine"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"))
+    meeting = [on, "_low", "_high"]
+    placed = placed.select(*df.columns, "_mine", F.least("_mine", "_other").alias("_low"),
+                           F.greatest("_mine", "_other").alias("_high"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(tasks, *meeting)  # by number, so that small rows aren't put together
+    x, y = placed.alias("x"), placed.alias("y")
+    same = F.lit(True)
+    for c in meeting:
+        same = same & (F.col(f"x.{c}") == F.col(f"y.{c}"))
+    # Rows of one block meet in every pair of blocks, but are paired only where it meets itself.
+    once = (F.col("x._low") == F.col("x._high")) | (F.col("x._mine") != F.col("y._mine"))
     residual = (F.col(f"x.{id_col}") != F.col(f"y.{id_col}")) if ordered else \
         (F.col(f"x.{id_col}") < F.col(f"y.{id_col}"))
-    pairs = x.join(y, (F.col(f"x.{on}") == F.col(f"y.{on}")) & residual)
+    pairs = x.join(y, same & once & residual)
     return pairs.select(F.col(f"x.{on}").alias(on),
                         *[F.col(f"x.{c}").alias(f"l_{c}") for c in df.columns if c != on],
                         *[F.col(f"y.{c}").alias(f"r_{c}") for c in df.columns if c != on])

@@ -21,10 +21,10 @@ def secondary_sort(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def sort_within_groups(lines: DataFrame, partitions: int, col: str = "value") -> DataFrame:
-    """Keep ``name amount`` lines with exactly two fields; place each name in one
-    partition and sort there by (name, amount), so a name's amounts come out
-    together and ascending.  Columns: name, amount."""
+    """Keep ``name amount`` lines with exactly two fields, sorted over ``partitions``
+    by (name, amount), so a name's amounts come out together and ascending.  A name
+    with many lines fills several partitions in turn.  Columns: name, amount."""
     parts = split_keep_inner(col, " ")
     pairs = (lines.where(F.size(parts) == 2)
                   .select(parts[0].alias("name"), parts[1].try_cast("double").alias("amount")))
-    return pairs.repartition(partitions, "name").sortWithinPartitions("name", "amount")
+    return pairs.repartitionByRange(partitions, "name", "amount").sortWithinPartitions("name", "amount")

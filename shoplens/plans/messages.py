@@ -8,11 +8,17 @@ pieces are dropped, inner ones count as the empty word.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.packed import packed_entries, packed_field, update_packed_field
 from shoplens.functions.text import split_keep_inner, strict_int
+from shoplens.operators.layout import map_batches
 from shoplens.operators.ranking import top_k
 from shoplens.sources.tables import load
 from shoplens.sources.topics import partition_range
@@ -80,6 +86,53 @@ def app_log_json_fields(messages: DataFrame) -> DataFrame:
         _typed(v, "$.trace.retries", "BIGINT", "int").alias("trace_retries"))
 
 
+JSON_KINDS = {dict: "object", list: "array", str: "string", int: "integer", float: "decimal",
+              bool: "boolean", type(None): "null"}
+
+
+def json_places(text: str) -> set[tuple[tuple[str, ...], str]]:
+    """The path and type of every value inside a JSON object; nothing for any other text.
+
+    A path holds the names from the top down, and ``[]`` for an array's elements.
+    """
+    def refuse(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        # Only the kind of a number matters, and some are too long to convert.
+        top = json.loads(text, parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=refuse)
+    except ValueError:
+        return set()
+    found, waiting = set(), [((), top)] if isinstance(top, dict) else []
+    while waiting:
+        path, value = waiting.pop()
+        below = value.items() if isinstance(value, dict) else [("[]", item) for item in value]
+        for name, item in below:
+            # Half of a surrogate pair has no UTF-8 form.
+            place = (*path, name.encode("utf-8", "replace").decode())
+            found.add((place, JSON_KINDS[type(item)]))
+            if isinstance(item, (dict, list)):
+                waiting.append((place, item))
+    return found
+
+
+def app_log_json_inventory(messages: DataFrame) -> DataFrame:
+    """Every path and type that JSON-object messages hold, with the number of messages.
+
+    No field is declared beforehand.  Each batch of messages is counted where it
+    is read, so only paths and counts are shuffled.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = Counter(place for text in batch["value"] for place in json_places(text))
+            yield pd.DataFrame([(list(path), kind, n) for (path, kind), n in counts.items()],
+                               columns=["path", "type", "messages"])
+
+    objects = topic_values(messages, APP_TOPIC).where(F.col("value").rlike(r"^\s*\{")).select("value")
+    return (map_batches(objects, count, "path array<string>, type string, messages bigint")
+            .groupBy("path", "type").agg(F.sum("messages").alias("messages")))
+
+
 KV_TEXT_FIELDS = ["sessionid", "searchKeywords", "clickCategoryIds"]
 KV_INT_FIELDS = {"visitLength": "bigint", "stepLength": "bigint", "age": "int"}
 
@@ -100,6 +153,10 @@ def kv_log_field_update(messages: DataFrame, field: str = "visitLength",
         "partition", "offset", update_packed_field(F.col("value"), field, value).alias("value"))
 
 
+def run_app_log_json_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return app_log_json_inventory(load(spark, root, "topic_messages"))
+
+
 def run_word_count(spark: SparkSession, root: str) -> DataFrame:
     return word_count(topic_values(load(spark, root, "topic_messages"), APP_TOPIC))
 

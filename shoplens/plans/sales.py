@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import cogroup, join_nested
+from shoplens.config import materialize
+from shoplens.operators.joins import cogroup, join_nested, join_pairs
 from shoplens.operators.ranking import max_per_group
 from shoplens.sources.tables import load
 
@@ -87,6 +88,30 @@ def _inputs(spark: SparkSession, root: str):
             load(spark, root, "calendar_days"))
 
 
+def items_bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Ordered pairs of items that share ``min_orders`` orders or more, with confidence and lift."""
+    baskets = materialize(lines.select("ordernumber", "itemid").distinct())
+    orders = baskets.select("ordernumber").distinct().count()
+    held = baskets.groupBy("itemid").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (join_pairs(baskets, "ordernumber", "itemid")
+             .groupBy(F.col("l_itemid").alias("a"), F.col("r_itemid").alias("b"))
+             .agg(F.count(F.lit(1)).alias("orders_together"))
+             .where(F.col("orders_together") >= min_orders))
+    both = pairs.select("orders_together", F.inline(F.array(
+        F.struct(F.col("a").alias("itemid"), F.col("b").alias("other_itemid")),
+        F.struct(F.col("b").alias("itemid"), F.col("a").alias("other_itemid")))))
+    other = held.select(F.col("itemid").alias("other_itemid"), F.col("orders").alias("other_orders"))
+    confidence = F.col("orders_together") / F.col("orders")
+    return both.join(held, "itemid").join(other, "other_itemid").select(
+        "itemid", "other_itemid", "orders_together", confidence.alias("confidence"),
+        (F.col("orders_together") * F.lit(float(orders)) / (F.col("orders") * F.col("other_orders")))
+        .alias("lift"))
+
+
+def run_items_bought_together(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    return items_bought_together(load(spark, root, "stock_order_lines"), min_orders)
+
+
 def run_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_year(*_inputs(spark, root))
 
@@ -190,3 +215,13 @@ ORPHAN_ORDER_LINES_SQL = """
 SELECT * FROM stock_order_lines l
 WHERE NOT EXISTS (SELECT 1 FROM stock_orders o WHERE o.ordernumber = l.ordernumber)
 """
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT ordernumber, itemid FROM stock_order_lines),
+n AS (SELECT itemid, count(*) AS n FROM b GROUP BY itemid),
+p AS (SELECT x.itemid AS a, y.itemid AS b, count(*) AS n FROM b x JOIN b y USING (ordernumber)
+      WHERE x.itemid <> y.itemid GROUP BY ALL HAVING count(*) >= 2)
+SELECT a AS itemid, b AS other_itemid, p.n AS orders_together, p.n / x.n AS confidence,
+       (p.n / x.n) / (y.n / (SELECT count(DISTINCT ordernumber) FROM b)) AS lift
+FROM p JOIN n x ON x.itemid = a JOIN n y ON y.itemid = b
+"""

@@ -6,9 +6,9 @@ lazy plan: a date-pruned scan, one aggregation per session, a join with the
 users, the filters, and a single global aggregation.  Counting is done by
 aggregates rather than accumulators, so a retried task cannot count twice.
 
-Plan notes (at scale): whole-row de-duplication shuffles on the full row
-(skew-free: identical rows merge map-side), the per-session aggregation then
-ships one partial row per session per map task.  The users join is left to
+Plan notes (at scale): one shuffle by session and stretch of time removes
+repeated rows and sums up each stretch; the sums of a session are then merged,
+so no session comes to one task with all its rows.  The users join is left to
 adaptive execution: broadcast when the users table is small at run time,
 otherwise a sort-merge join whose hot-user partitions are split.
 """
@@ -119,28 +119,43 @@ def _click_category() -> Column:
     return F.when(c != -1, c)
 
 
-def _rollup_columns() -> list[Column]:
-    """Per-session aggregates over distinct, timed action rows."""
-    return [
-        F.min("user_id").alias("user_id"),
-        F.min("action_ts").alias("start_time"),
-        (F.unix_seconds(F.max("action_ts")) - F.unix_seconds(F.min("action_ts")))
-        .alias("visit_length_s"),
-        F.count(F.lit(1)).alias("step_count"),
-        F.array_sort(F.collect_set(_keyword())).alias("search_keywords"),
-        F.array_sort(F.collect_set(_click_category())).alias("click_category_ids"),
-    ]
+def session_summaries(actions: DataFrame, stored_by_session: bool = False) -> DataFrame:
+    """The rollup of every session with its number of actions of each kind.
 
-
-def session_rollup(actions: DataFrame, stored_by_session: bool = False) -> DataFrame:
-    """One summary row per session: user, start, length, steps, keywords, categories.
-
-    Repeated rows share a session, so one shuffle by session serves both their
-    removal and the summary.  Actions ``stored_by_session`` need none.
+    Rows are shuffled once, by session and a stretch of ten minutes.  Repeated
+    rows agree in both, so they are removed and summed up there, and only these
+    small sums are brought together by session.  An ordinary session has one or
+    two stretches; one that holds a large share of all rows has thousands, which
+    spread over as many tasks.  Actions ``stored_by_session`` need no shuffle.
+    Sessions without a readable time have counts only.
     """
+    rows = actions.withColumn("_stretch", F.substring("action_time", 1, 15))
     if not stored_by_session:
-        actions = actions.repartition("session_id")
-    return timed_actions(actions).groupBy("session_id").agg(*_rollup_columns())
+        rows = rows.repartition("session_id", "_stretch")
+    ts = F.col("action_ts")
+    parts = (rows.dropDuplicates().withColumn("action_ts", parse_action_time("action_time"))
+                 .groupBy("session_id", "_stretch").agg(
+                     F.min(F.when(ts.isNotNull(), F.col("user_id"))).alias("user_id"),
+                     F.min(ts).alias("start_time"), F.max(ts).alias("end_time"),
+                     F.count(ts).alias("step_count"),
+                     F.collect_set(F.when(ts.isNotNull(), _keyword())).alias("search_keywords"),
+                     F.collect_set(F.when(ts.isNotNull(), _click_category())).alias("click_category_ids"),
+                     *action_kind_metrics()))
+
+    def together(name: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+
+    return parts.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("start_time").alias("start_time"),
+        (F.unix_seconds(F.max("end_time")) - F.unix_seconds(F.min("start_time"))).alias("visit_length_s"),
+        F.sum("step_count").alias("step_count"), together("search_keywords"),
+        together("click_category_ids"), *[F.sum(name).alias(name) for name in KIND_COUNTS])
+
+
+def session_rollup(actions: DataFrame, stored_by_session: bool = False) -> DataFrame:
+    """One summary row per session: user, start, length, steps, keywords, categories."""
+    return (session_summaries(actions, stored_by_session).where(F.col("start_time").isNotNull())
+            .select(ROLLUP_COLUMNS))
 
 
 def session_enrich(sessions: DataFrame, users: DataFrame) -> DataFrame:
@@ -235,19 +250,6 @@ def action_kind_metrics() -> list[Column]:
             + [F.count_if(none).alias("other")])
 
 
-def session_rollup_counted(actions: DataFrame) -> DataFrame:
-    """The session rollup with each session's number of actions of every kind.
-
-    The counts are ordinary aggregates stored with the session, so a stage that
-    runs again replaces them.  Sessions without a readable time have counts only.
-    """
-    distinct = actions.repartition("session_id").dropDuplicates()
-    kinds = distinct.groupBy("session_id").agg(*action_kind_metrics())
-    rollup = (distinct.withColumn("action_ts", parse_action_time("action_time"))
-                      .where(F.col("action_ts").isNotNull()).groupBy("session_id").agg(*_rollup_columns()))
-    return kinds.join(rollup, "session_id", "left")
-
-
 def action_time_keys(actions: DataFrame) -> DataFrame:
     """Parsed action time with its date, day, minute and hour keys, one row per input row."""
     keyed = add_time_keys(actions.select("session_id", "action_time"), "action_time")
@@ -294,7 +296,7 @@ def pad_ids(ids: Column, width: int = 2) -> Column:
 
 def category_list_cleanup(actions: DataFrame) -> DataFrame:
     """Order and pay category lists with outer commas stripped and ids zero-padded."""
-    lists = _id_lists(actions).withColumn("ids", F.regexp_replace("ids", "^,+|,+$", ""))
+    lists = _id_lists(actions).withColumn("ids", F.regexp_replace("ids", r"^,+|,+\z", ""))
     return lists.select("session_id", "action_time", "kind", "ids",
                         pad_ids(F.col("ids")).alias("ids_padded"))
 
@@ -357,10 +359,13 @@ def run_keyword_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_action_type_counters(spark: SparkSession, root: str) -> DataFrame:
-    """Run the session rollup into a table and return the counters stored with it."""
+    """Run the session rollup into a table and return the counters stored with it.
+
+    The counts are ordinary aggregates, so a stage that runs again replaces them.
+    """
     use_utc(spark)
     folder = run_dir(spark, "session_rollup")
-    session_rollup_counted(load(spark, root, "visit_actions")).write.parquet(folder)
+    session_summaries(load(spark, root, "visit_actions")).write.parquet(folder)
     stored = spark.read.parquet(folder)
     return stored.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in KIND_COUNTS])
 

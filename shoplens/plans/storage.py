@@ -15,7 +15,8 @@ from shoplens.operators.ranking import with_row_index
 from shoplens.plans.sessions import run_session_report
 from shoplens.sources.catalog import replace_bucketed_table, replace_table
 from shoplens.sources.cells import put_cells, read_cells, scan_cells, write_cells
-from shoplens.sources.files import read_parquet, write_parquet
+from shoplens.sources.files import (load_delimited, read_parquet, write_delimited,
+                                    write_parquet)
 from shoplens.sources.tables import ACTION_COLUMNS, SCHEMAS, load
 
 ORDER_FAMILY = "id"
@@ -57,6 +58,17 @@ def store_actions_by_session(spark: SparkSession, actions: DataFrame, name: str,
     return spark.table(name)
 
 
+def text_exchange(spark: SparkSession, tables: dict[str, DataFrame],
+                  folder: str) -> dict[str, DataFrame]:
+    """Write tables as comma-delimited text under ``folder`` and load them with the types they had."""
+    loaded = {}
+    for name, df in tables.items():
+        write_delimited(df, f"{folder}/{name}")
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in df.dtypes)
+        loaded[name] = load_delimited(spark, f"{folder}/{name}", schema).select(df.columns)
+    return loaded
+
+
 def order_versions(orders: DataFrame, days: DataFrame) -> DataFrame:
     """Orders numbered 1.. by (calendar date, order number); undated orders last."""
     calendar = days.select("dateid", F.make_date("theyear", "month", "day").alias("_day"))
@@ -76,6 +88,15 @@ def run_actions_to_date_folders(spark: SparkSession, root: str) -> DataFrame:
                                    run_dir(spark, "actions_by_date"))
 
 
+STOCK_TABLES = ["stock_orders", "stock_order_lines", "calendar_days"]
+
+
+def run_stock_text_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Exchange the store's tables as text and return the order lines that came back."""
+    tables = {name: load(spark, root, name) for name in STOCK_TABLES}
+    return text_exchange(spark, tables, run_dir(spark, "stock_text"))["stock_order_lines"]
+
+
 def run_shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
     return shop_tables_load(spark, load(spark, root, "visit_actions"),
                             load(spark, root, "shop_users"), run_dir(spark, "shop_tables"))
@@ -105,6 +126,8 @@ def run_session_report_reload(spark: SparkSession, root: str) -> DataFrame:
 
 ACTIONS_TO_DATE_FOLDERS_SQL = "SELECT * FROM visit_actions"
 
+STOCK_TEXT_EXCHANGE_SQL = "SELECT * FROM stock_order_lines"
+
 SHOP_TABLES_LOAD_SQL = """
 SELECT 'user_visit_action' AS table_name, count(*) AS row_count FROM visit_actions
 UNION ALL SELECT 'user_info', count(*) FROM shop_users

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.config import materialize, use_utc
 from shoplens.operators.ranking import top_k, with_row_index
+from shoplens.operators.running import running_sums, sort_by_key
 from shoplens.sources.tables import load
 
 
@@ -71,6 +72,21 @@ def device_upload_lists(log: DataFrame) -> DataFrame:
                .withColumn("reports", F.size("ups").cast("bigint")))
 
 
+def device_running_totals(log: DataFrame) -> DataFrame:
+    """Every distinct report with its device's upload and download totals up to that time.
+
+    Reports at the same time show the same totals, and nulls count as 0.
+    """
+    reports = sort_by_key(log.dropDuplicates(), ["device_id"], ["ts"])
+    totals = running_sums(reports, ["device_id"], ["ts"], {
+        "up_so_far": F.coalesce("up", F.lit(0)), "down_so_far": F.coalesce("down", F.lit(0))})
+    return totals.select("ts", "device_id", "up", "down", "up_so_far", "down_so_far")
+
+
+def run_device_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    return device_running_totals(load(spark, root, "device_traffic"))
+
+
 def run_device_traffic_top(spark: SparkSession, root: str) -> DataFrame:
     return device_traffic_top(load(spark, root, "device_traffic"))
 
@@ -127,3 +143,10 @@ DEVICE_UPLOAD_LISTS_SQL = """
 SELECT device_id, list(up ORDER BY up) AS ups, count(*) AS reports
 FROM device_traffic WHERE up IS NOT NULL GROUP BY device_id
 """
+
+DEVICE_RUNNING_TOTALS_SQL = """
+SELECT *, CAST(sum(coalesce(up, 0)) OVER w AS BIGINT) AS up_so_far,
+       CAST(sum(coalesce(down, 0)) OVER w AS BIGINT) AS down_so_far
+FROM (SELECT DISTINCT ts, device_id, up, down FROM device_traffic)
+WINDOW w AS (PARTITION BY device_id ORDER BY ts)
+"""

@@ -9,7 +9,8 @@ from shoplens.functions.registered import register_profile_functions
 from shoplens.operators.filters import filter_missing, filter_prefix
 from shoplens.operators.layout import partition_by_rule
 from shoplens.operators.sampling import sample_exact
-from shoplens.sources.tables import load
+from shoplens.sources.catalog import replace_table
+from shoplens.sources.tables import SCHEMAS, load
 
 
 def users_missing_fields(users: DataFrame, col: str = "sex", keep: bool = True) -> DataFrame:
@@ -54,6 +55,17 @@ def users_rated_never_visited(actions: DataFrame, ratings: DataFrame) -> DataFra
     return ratings.select("user_id").subtract(actions.select("user_id"))
 
 
+def users_from_json(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Take in users delivered as JSON lines and return the catalog table ``registered_users``.
+
+    They are stored as Parquet in the new folder ``folder`` and replace the
+    earlier copy.  A line that is no JSON stops the load, and that copy stays.
+    """
+    users = spark.read.schema(SCHEMAS["shop_users"]).option("mode", "FAILFAST").json(path)
+    replace_table(spark, "registered_users", users, folder)
+    return spark.table("registered_users")
+
+
 def run_users_missing_fields(spark: SparkSession, root: str) -> DataFrame:
     return users_missing_fields(load(spark, root, "shop_users"))
 

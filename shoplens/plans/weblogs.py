@@ -9,13 +9,16 @@ rules; every line lands either in a province count or under one reject reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.config import run_dir
+from shoplens.config import run_dir, table_path, use_utc
 from shoplens.functions.text import is_blank, split_keep_inner, strict_int
+from shoplens.functions.times import parse_action_time
 from shoplens.operators.joins import ipv4_number, range_lookup
 from shoplens.operators.ranking import top_k
+from shoplens.operators.running import latest_before, running_sums, sort_by_key
+from shoplens.sources.catalog import create_and_insert
 from shoplens.sources.files import write_text
 from shoplens.sources.tables import load
 
@@ -61,6 +64,27 @@ def access_log_top_errors(log: DataFrame, code: int = 404, n: int = 10) -> DataF
         F.col("rank").cast("int"), "endpoint", "count")
 
 
+def web_visits(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each client's requests as visits, which end where more than ``gap`` passes in silence.
+
+    Requests whose time does not exist are left out.  Of several pages at a
+    visit's first or last moment the smallest is reported.
+    """
+    timed = log.select("host", "endpoint", "code", "size", F.try_to_timestamp(
+        "timestamp", F.lit("dd/MMM/yyyy:HH:mm:ss Z")).alias("at")).where(F.col("at").isNotNull())
+    requests = sort_by_key(timed, ["host"], ["at"])
+    previous = latest_before(requests, ["host"], ["at"], F.col("at"), "previous")
+    late = F.col("previous").isNull() | (F.col("at") > F.col("previous") + F.expr(f"INTERVAL {gap}"))
+    begun = running_sums(previous, ["host"], ["at"], {"visit": late.cast("bigint")})
+    first, last = F.struct("at", "endpoint"), F.struct(-F.unix_micros("at"), "endpoint")
+    visits = begun.groupBy("host", "visit").agg(
+        F.min("at").alias("visit_start"), F.max("at").alias("visit_end"),
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("code") >= 400).alias("errors"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"),
+        F.min(first)["endpoint"].alias("entry_page"), F.min(last)["endpoint"].alias("exit_page"))
+    return visits.drop("visit")
+
+
 def access_log_province(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Requests per province of the client's IPv4 range; null province when none matches."""
     hosts = (log.select(ipv4_number(F.col("host")).alias("ip"))
@@ -70,9 +94,8 @@ def access_log_province(log: DataFrame, ranges: DataFrame) -> DataFrame:
     return found.groupBy("province").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def page_view_checks(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Each page-view line with its province id (valid lines) or its first failed rule."""
-    fields = split_keep_inner(col, "\t")
+def _page_view_verdict(fields: Column) -> tuple[Column, Column]:
+    """The first rule that a line's fields fail (null if none), and the province id."""
     url = F.get(fields, PAGE_VIEW_URL_FIELD)
     province = F.get(fields, PAGE_VIEW_PROVINCE_FIELD)
     province_id = strict_int(province, "int")
@@ -80,10 +103,53 @@ def page_view_checks(lines: DataFrame, col: str = "line") -> DataFrame:
                .when(is_blank(url), F.lit("blank_url"))
                .when(is_blank(province), F.lit("blank_province"))
                .when(province_id.isNull(), F.lit("bad_province")))
+    return reason, province_id
+
+
+def page_view_checks(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Each page-view line with its province id (valid lines) or its first failed rule."""
+    reason, province_id = _page_view_verdict(split_keep_inner(col, "\t"))
     return lines.select(reason.alias("reason"),
                         F.when(reason.isNull(), province_id).alias("province_id"))
 
 
+def page_view_columns(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Each page-view line as typed columns, or whole with the reason why it is not valid.
+
+    A time or user id that cannot be read is null and does not spoil the line.
+    """
+    fields = lines.select(F.col(col).alias("bad_line"), split_keep_inner(col, "\t").alias("fields"))
+    reason, province_id = _page_view_verdict(F.col("fields"))
+    user = F.get("fields", F.lit(2))
+    typed = {
+        "view_time": parse_action_time(F.get("fields", F.lit(0))),
+        "url": F.get("fields", F.lit(PAGE_VIEW_URL_FIELD)),
+        "user_id": F.when(user.rlike(r"^[0-9]{1,18}\z"), user.try_cast("bigint")),
+        "user_agent": F.get("fields", F.lit(3)),
+        "province_id": province_id,
+    }
+    checked = fields.withColumn("reject_reason", reason)
+    good = F.col("reject_reason").isNull()
+    return checked.select(*[F.when(good, value).alias(name) for name, value in typed.items()],
+                          "reject_reason", F.when(~good, F.col("bad_line")).alias("bad_line"))
+
+
+def page_view_load(spark: SparkSession, lines: DataFrame, folder: str, run: str) -> DataFrame:
+    """Add page-view lines to the catalog tables ``page_views`` and ``page_view_bad_lines``.
+
+    ``run`` names the delivery that the lines belong to.  Loading it again
+    replaces its rows.  Returns the rows of this run as stored, both good and bad.
+    """
+    rows = page_view_columns(lines)
+    good = F.col("reject_reason").isNull()
+    parts = {"page_views": rows.where(good).drop("reject_reason", "bad_line"),
+             "page_view_bad_lines": rows.where(~good).select("reject_reason", "bad_line")}
+    for name, part in parts.items():
+        create_and_insert(spark, name, part, f"{folder}/{name}", run)
+    views, bad = (spark.table(name).where(F.col("run") == run).drop("run") for name in parts)
+    return views.unionByName(bad, allowMissingColumns=True)
+
+
 def page_views_by_province(lines: DataFrame) -> DataFrame:
     valid = page_view_checks(lines).where(F.col("reason").isNull())
     return valid.groupBy("province_id").agg(F.count(F.lit(1)).alias("views"))
@@ -102,6 +168,11 @@ def run_access_log_top_errors(spark: SparkSession, root: str) -> DataFrame:
     return access_log_top_errors(run_access_log_parse(spark, root))
 
 
+def run_web_visits(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+    use_utc(spark)
+    return web_visits(run_access_log_parse(spark, root), gap)
+
+
 def run_access_log_province(spark: SparkSession, root: str) -> DataFrame:
     return access_log_province(run_access_log_parse(spark, root), load(spark, root, "ip_ranges"))
 
@@ -119,6 +190,11 @@ def run_page_views_by_province(spark: SparkSession, root: str, out: str | None =
                                         text[1].cast("bigint").alias("views"))
 
 
+def run_page_view_load(spark: SparkSession, root: str, run: str = "all") -> DataFrame:
+    use_utc(spark)
+    return page_view_load(spark, load(spark, root, "page_view_lines"), table_path(spark, "weblogs"), run)
+
+
 def run_page_view_rejects(spark: SparkSession, root: str) -> DataFrame:
     return page_view_rejects(load(spark, root, "page_view_lines"))
 
@@ -157,6 +233,19 @@ FROM n LEFT JOIN ip_ranges r ON n.ip BETWEEN r.start_num AND r.end_num
 GROUP BY r.province
 """
 
+WEB_VISITS_SQL = f"""
+WITH t AS (SELECT host, endpoint, code, size,
+                  timezone('UTC', try_strptime(timestamp, '%d/%b/%Y:%H:%M:%S %z')) AS ts
+           FROM ({ACCESS_LOG_PARSE_SQL})),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS previous FROM t WHERE ts IS NOT NULL),
+v AS (SELECT *, sum(CASE WHEN previous IS NULL OR ts > previous + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY host ORDER BY ts) AS visit FROM p)
+SELECT host, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests,
+       count(*) FILTER (WHERE code >= 400) AS errors, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       min((ts, endpoint))[2] AS entry_page, min((-epoch_us(ts), endpoint))[2] AS exit_page
+FROM v GROUP BY host, visit
+"""
+
 PAGE_VIEW_CHECKS_SQL = r"""
 WITH s AS (SELECT rtrim(line, chr(9)) AS t FROM page_view_lines),
 f AS (SELECT CASE WHEN t = '' THEN [] ELSE string_split(t, chr(9)) END AS f FROM s),
@@ -177,3 +266,17 @@ GROUP BY 1
 PAGE_VIEW_REJECTS_SQL = PAGE_VIEW_CHECKS_SQL + """
 SELECT reason, count(*) AS lines FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
+
+PAGE_VIEW_LOAD_SQL = PAGE_VIEW_CHECKS_SQL.replace("prov FROM c)", "prov, line, f FROM c)").replace(
+    "SELECT rtrim(line, chr(9)) AS t", "SELECT line, rtrim(line, chr(9)) AS t").replace(
+    "END AS f FROM s)", "END AS f, line FROM s)").replace(
+    "f[24] AS prov FROM f)", "f[24] AS prov, line, f FROM f)") + r"""
+SELECT CASE WHEN reason IS NULL THEN try_strptime(f[1], '%Y-%m-%d %-H:%M:%S') END AS view_time,
+       CASE WHEN reason IS NULL THEN f[2] END AS url,
+       CASE WHEN reason IS NULL AND regexp_full_match(f[3], '[0-9]{1,18}') THEN CAST(f[3] AS BIGINT) END
+         AS user_id,
+       CASE WHEN reason IS NULL THEN f[4] END AS user_agent,
+       CASE WHEN reason IS NULL THEN CAST(prov AS INTEGER) END AS province_id,
+       reason AS reject_reason, CASE WHEN reason IS NOT NULL THEN line END AS bad_line
+FROM r
+"""

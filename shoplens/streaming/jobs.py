@@ -20,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.config import run_dir, use_utc
 from shoplens.functions.text import jvm_trim, split_all, split_keep_inner
-from shoplens.plans.ads import (AD_TOPIC, ad_top_by_province, parse_ad_messages, quarantine,
+from shoplens.plans.ads import (AD_CLICKS_SQL, AD_TOPIC, ad_top_by_province, parse_ad_messages, quarantine,
                                 valid_clicks)
 from shoplens.plans.messages import APP_TOPIC, word_count, words
-from shoplens.streaming.sinks import (latest_per_key, read_batches, summed_per_key,
-                                      write_batch)
+from shoplens.streaming.sinks import (batch_folder, latest_rows, latest_sink, read_batches,
+                                      summed_per_key, write_batch)
 from shoplens.streaming.sources import table_stream
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
@@ -128,12 +128,12 @@ def start_running_word_count(stream: DataFrame, table: str, checkpoint: str,
     totals = word_count(app_lines(stream))
     with rocksdb_state(stream.sparkSession):
         return _start(totals, checkpoint, "update",
-                      lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
+                      latest_sink(table, WORD_COUNT_SCHEMA, ["word"], ["count"]), trigger=trigger)
 
 
 def running_totals(spark: SparkSession, table: str) -> DataFrame:
     """Totals of every word seen so far (the latest stored value of each word)."""
-    return latest_per_key(read_batches(spark, table, WORD_COUNT_SCHEMA), ["word"], ["count"])
+    return latest_rows(spark, table, WORD_COUNT_SCHEMA, ["word"], ["count"])
 
 
 def start_batch_word_count(stream: DataFrame, table: str, checkpoint: str,
@@ -185,12 +185,13 @@ def start_word_counts_to_files(stream: DataFrame, folder: str, checkpoint: str,
     """Each batch's word counts as tab-separated text in its own folder; optionally
     print the first rows of each batch."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = word_count(app_lines(batch))
+        counts = word_count(app_lines(batch)).persist()
         if show_rows:
             counts.show(show_rows, truncate=False)
         line = F.concat_ws("\t", escape_line_breaks(F.col("word")), F.col("count").cast("string"))
         (counts.select(line.alias("value"))
                .write.mode("overwrite").text(posixpath.join(folder, f"batch_id={batch_id}")))
+        counts.unpersist()
     return _start(stream, checkpoint, "append", per_batch, trigger=trigger)
 
 
@@ -219,6 +220,7 @@ def start_word_counts_to_table(stream: DataFrame, table: str, checkpoint: str,
 
 
 PANE_SCHEMA = "pane_start timestamp, word string, count bigint"
+PANE_KEYS = ["pane_start", "word"]
 
 
 def start_sliding_word_count(stream: DataFrame, table: str, checkpoint: str,
@@ -228,14 +230,13 @@ def start_sliding_word_count(stream: DataFrame, table: str, checkpoint: str,
     counts = pane_word_counts(stream, slide_s)
     with rocksdb_state(stream.sparkSession):
         return _start(counts, checkpoint, "update",
-                      lambda batch, batch_id: write_batch(batch, table, batch_id), trigger=trigger)
+                      latest_sink(table, PANE_SCHEMA, PANE_KEYS, ["count"]), trigger=trigger)
 
 
 def sliding_totals(spark: SparkSession, table: str, size_s: int = 20,
                    slide_s: int = 2) -> DataFrame:
     """Current counts of every (window, word) from the stored pane counts."""
-    panes = latest_per_key(read_batches(spark, table, PANE_SCHEMA), ["pane_start", "word"],
-                           ["count"])
+    panes = latest_rows(spark, table, PANE_SCHEMA, PANE_KEYS, ["count"])
     return windows_from_panes(panes, size_s, slide_s)
 
 
@@ -280,6 +281,10 @@ def delivery_totals(spark: SparkSession, counters: str) -> DataFrame:
                       F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
 
 
+PROVINCE_SCHEMA = "province int, ad_id int, clicks bigint"
+PROVINCE_KEYS = ["province", "ad_id"]
+
+
 def start_ad_province_counts(stream: DataFrame, table: str, quarantine_path: str,
                              checkpoint: str, trigger: dict | None = None
                              ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -294,7 +299,7 @@ def start_ad_province_counts(stream: DataFrame, table: str, quarantine_path: str
     counts = clicks.groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     with rocksdb_state(stream.sparkSession):
         live = _start(counts, posixpath.join(checkpoint, "counts"), "update",
-                      lambda batch, batch_id: write_batch(batch, table, batch_id),
+                      latest_sink(table, PROVINCE_SCHEMA, PROVINCE_KEYS, ["clicks"]),
                       trigger=trigger)
     bad = _start(quarantine(parsed), posixpath.join(checkpoint, "quarantine"), "append",
                  path=quarantine_path, trigger=trigger)
@@ -302,8 +307,7 @@ def start_ad_province_counts(stream: DataFrame, table: str, quarantine_path: str
 
 
 def province_counts(spark: SparkSession, table: str) -> DataFrame:
-    stored = read_batches(spark, table, "province int, ad_id int, clicks bigint")
-    return latest_per_key(stored, ["province", "ad_id"], ["clicks"])
+    return latest_rows(spark, table, PROVINCE_SCHEMA, PROVINCE_KEYS, ["clicks"])
 
 
 def live_province_ranking(spark: SparkSession, table: str, n: int = 3) -> DataFrame:
@@ -311,6 +315,48 @@ def live_province_ranking(spark: SparkSession, table: str, n: int = 3) -> DataFr
     return ad_top_by_province(province_counts(spark, table), n, counted=True)
 
 
+USER_AD_SCHEMA = "user_id bigint, ad_id int, day date, clicks bigint"
+USER_AD_KEYS = ["user_id", "ad_id", "day"]
+
+
+def start_ad_clean_counts(stream: DataFrame, table: str, blocked: str, checkpoint: str, limit: int = 2,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Count every user's clicks per ad and UTC day, and block users who pass ``limit``.
+
+    ``table`` has the counts and ``blocked`` the users that each batch blocks,
+    for good.  Redeliveries count once, as in ``start_ad_province_counts``.
+    """
+    clicks = valid_clicks(parse_ad_messages(stream), keep_value=True).dropDuplicates(["value"])
+    counts = (clicks.groupBy("user_id", "ad_id", F.to_date("click_ts").alias("day"))
+                    .agg(F.count(F.lit(1)).alias("clicks")))
+    write_counts = latest_sink(table, USER_AD_SCHEMA, USER_AD_KEYS, ["clicks"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_counts(batch, batch_id)
+        # Read back what was stored: the batch itself would be computed again.
+        stored = batch.sparkSession.read.schema(USER_AD_SCHEMA).parquet(batch_folder(table, batch_id))
+        write_batch(stored.where(F.col("clicks") > limit).select("user_id").distinct(), blocked, batch_id)
+
+    with rocksdb_state(stream.sparkSession):
+        return _start(counts, checkpoint, "update", per_batch, trigger=trigger)
+
+
+def ad_clean_counts(spark: SparkSession, table: str, blocked: str) -> DataFrame:
+    """Clicks of each ad so far, by users who are not blocked and by the others.
+
+    A blocked user's earlier clicks change sides too, so the sides are told
+    apart when they are read.
+    """
+    counts = latest_rows(spark, table, USER_AD_SCHEMA, USER_AD_KEYS, ["clicks"])
+    users = (read_batches(spark, blocked, "user_id bigint").select("user_id").distinct()
+             .withColumn("blocked", F.lit(True)))
+    by_user = counts.groupBy("user_id", "ad_id").agg(F.sum("clicks").alias("clicks"))
+    clean = F.when(F.col("blocked").isNull(), F.col("clicks")).otherwise(0)
+    return (by_user.join(users, "user_id", "left").groupBy("ad_id")
+                   .agg(F.sum(clean).alias("clean_clicks"),
+                        F.sum(F.col("clicks") - clean).alias("blocked_clicks")))
+
+
 # ---------------------------------------------------------------- runs over the topic table
 
 def _replay(spark: SparkSession, root: str) -> DataFrame:
@@ -406,6 +452,14 @@ def run_stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     return delivery_totals(spark, f"{base}/counters")
 
 
+def run_stream_ad_clean_counts(spark: SparkSession, root: str, limit: int = 2) -> DataFrame:
+    use_utc(spark)
+    base = run_dir(spark, "stream_ad_clean_counts")
+    _finish(start_ad_clean_counts(_replay(spark, root), f"{base}/table", f"{base}/blocked",
+                                  f"{base}/checkpoint", limit))
+    return ad_clean_counts(spark, f"{base}/table", f"{base}/blocked")
+
+
 def run_stream_ad_province_counts(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_ad_province_counts")
     _finish(*start_ad_province_counts(_replay(spark, root), f"{base}/table",
@@ -447,3 +501,11 @@ SELECT make_timestamp(st) AS window_start, make_timestamp(st + 20000000) AS wind
        count(*) AS count
 FROM x GROUP BY ALL
 """
+
+STREAM_AD_CLEAN_COUNTS_SQL = f"""
+WITH c AS ({AD_CLICKS_SQL}),
+b AS (SELECT DISTINCT user_id FROM c GROUP BY user_id, ad_id, CAST(ts AS DATE) HAVING count(*) > 2)
+SELECT ad_id, count(*) FILTER (WHERE b.user_id IS NULL) AS clean_clicks,
+       count(b.user_id) AS blocked_clicks
+FROM c LEFT JOIN b USING (user_id) GROUP BY ad_id
+"""

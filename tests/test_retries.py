@@ -32,7 +32,7 @@ SCRIPT = textwrap.dedent("""
     results = {}
     for name, df in (("clean", actions), ("flaky", flaky)):
         sums = {c: "sum" for c in ["step_count", *S.KIND_COUNTS]}
-        total = S.session_rollup_counted(df).agg(sums).first().asDict()
+        total = S.session_summaries(df).agg(sums).first().asDict()
         results[name] = {k: int(v) for k, v in total.items()}
     print(json.dumps(results))
 """)

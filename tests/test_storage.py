@@ -2,8 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoplens.config import run_dir
 from shoplens.plans import storage as ST
+from shoplens.plans.users import users_from_json
 from shoplens.sources import catalog, cells, files
 from shoplens.sources.tables import ACTION_COLUMNS, load
 from tests.helpers import spark_rows
@@ -53,21 +57,93 @@ def test_catalog_replace_is_not_additive(spark, odd_dir):
     assert spark_rows(catalog.read_table(spark, "user_info")) == spark_rows(users)
 
 
-def test_create_and_insert_appends(spark, tmp_path):
-    df = spark.createDataFrame([(1,)], "x int")
-    path = str(tmp_path / "t")
-    catalog.create_and_insert(spark, "appended_numbers", df, path)
-    catalog.create_and_insert(spark, "appended_numbers", df, path)
-    assert spark.table("appended_numbers").count() == 2
+def test_repeated_run_replaces_only_its_own_rows(spark, tmp_path):
+    def load_run(run, *numbers):
+        df = spark.createDataFrame([(n,) for n in numbers], "x int")
+        catalog.create_and_insert(spark, "loaded_numbers", df, str(tmp_path / "t"), run)
+        return sorted((r.x, r.run) for r in spark.table("loaded_numbers").collect())
+
+    assert load_run("monday", 1, 2) == [(1, "monday"), (2, "monday")]
+    assert load_run("tuesday", 2) == load_run("tuesday", 2) == [(1, "monday"), (2, "monday"), (2, "tuesday")]
+    assert load_run("monday") == [(2, "tuesday")]
+    with pytest.raises(ValueError):
+        load_run("o'clock", 1)
+
+
+def broken(spark):
+    """Rows whose computation fails while they are written."""
+    return spark.range(5).select(F.expr("IF(id = 3, raise_error('lost'), id)").cast("long").alias("x"))
+
+
+def test_failed_write_leaves_the_table(spark, tmp_path):
+    good = spark.range(3).toDF("x")
+    catalog.replace_table(spark, "kept_numbers", good, str(tmp_path / "a"))
+    catalog.create_and_insert(spark, "kept_runs", good, str(tmp_path / "r"), "day")
+    with pytest.raises(Exception, match="lost"):
+        catalog.replace_table(spark, "kept_numbers", broken(spark), str(tmp_path / "b"))
+    with pytest.raises(Exception, match="lost"):
+        catalog.create_and_insert(spark, "kept_runs", broken(spark), str(tmp_path / "r"), "day")
+    assert spark.table("kept_numbers").count() == spark.table("kept_runs").count() == 3
+    catalog.replace_table(spark, "kept_numbers", good.limit(1), str(tmp_path / "c"))
+    assert spark.table("kept_numbers").count() == 1
+
+
+def test_replaced_rows_are_those_covered(spark, tmp_path):
+    def put(rows, covered):
+        catalog.replace_rows(spark, "day_counts", spark.createDataFrame(rows, "day string, n int"),
+                             F.col("day").isin(covered), str(tmp_path))
+        return sorted(tuple(r) for r in spark.table("day_counts").collect())
+
+    assert put([("mon", 1), ("tue", 2)], ["mon", "tue"]) == [("mon", 1), ("tue", 2)]
+    assert put([("wed", 3)], ["tue", "wed"]) == [("mon", 1), ("wed", 3)]
 
 
-def test_sql_over_views_with_parameters(spark):
-    scores = spark.createDataFrame([("a", 11, 50), ("a", 11, 60), ("b", 9, 70)],
+def test_sql_takes_values_and_tables_as_parameters(spark):
+    scores = spark.createDataFrame([("a", 11, 50), ("a", 11, 60), ("it's", 9, 70)],
                                    "name string, age int, score int")
-    got = catalog.sql_over_views(
-        spark, "SELECT name, sum(score + :bonus) AS s FROM scores WHERE age >= :age GROUP BY name",
-        {"scores": scores}, {"bonus": 110, "age": 11}).collect()
-    assert [(r.name, r.s) for r in got] == [("a", 330)]
+    sql = "SELECT name, sum(score + :bonus) AS s FROM IDENTIFIER(:scores) WHERE {} GROUP BY name"
+    by_age = catalog.sql_over_views(spark, sql.format("age >= :age"), {"scores": scores},
+                                    {"bonus": 110, "age": 11})
+    assert [(r.name, r.s) for r in by_age.collect()] == [("a", 330)]
+    for name, want in (("it's", [("it's", 71)]), ("x' OR 'a' = 'a", [])):
+        found = catalog.sql_over_views(spark, sql.format("name = :name"), {"scores": scores},
+                                       {"bonus": 1, "name": name})
+        assert [(r.name, r.s) for r in found.collect()] == want
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("scores")]
+
+
+def test_text_exchange_keeps_every_value(spark, tmp_path):
+    rows = [("a,b", 1, 0.1), ("", 2, None), (None, None, -0.0), ("\\N", 3, 1e-300), (" x\\\r\n\"'\\s ", 4, 1 / 3),
+            ("\\\\n", 5, float("inf")), ("\u2028漢字\x00", 6, 2.5), ("a,b", 1, 0.1)]
+    df = spark.createDataFrame(rows, "s string, n int, d double")
+    for sep in (",", "|", "\t"):
+        back = ST.text_exchange(spark, {"t": df}, str(tmp_path / f"sep{ord(sep)}"))["t"]
+        assert spark_rows(back) == spark_rows(df) and back.dtypes == df.dtypes
+
+
+def test_bad_delimited_lines_are_kept_whole(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("1,a\n2\nx,b\n3,c,d\n\\N,\\N\n99999999999,e\n")
+    got = files.load_delimited(spark, str(tmp_path / "in.txt"), "n int, s string").collect()
+    assert [tuple(r) for r in got] == [(1, "a", None), (None, None, "2"), (None, None, "x,b"),
+                                       (None, None, "3,c,d"), (None, None, None), (None, None, "99999999999,e")]
+
+
+def test_file_count_follows_the_size(spark, tmp_path):
+    """Many tasks that each hold a few rows of every day write one file per day."""
+    df = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 5).alias("day"))
+    files.write_parquet(df, str(tmp_path / "days"), partition_by=["day"])
+    assert len(list((tmp_path / "days").rglob("*.parquet"))) == 5
+
+
+def test_users_from_damaged_json_leave_the_earlier_copy(spark, tmp_path):
+    """Users made up for this test."""
+    (tmp_path / "good").write_text('{"user_id": 9007199254740993, "name": "7", "city": " \\"A\\"\\n "}\n')
+    (tmp_path / "bad").write_text('{"user_id": 1}\n{"user_id": \n')
+    stored = users_from_json(spark, str(tmp_path / "good"), str(tmp_path / "s1")).first()
+    assert (stored.user_id, stored.name, stored.city, stored.sex) == (9007199254740993, "7", ' "A"\n ', None)
+    with pytest.raises(Exception):
+        users_from_json(spark, str(tmp_path / "bad"), str(tmp_path / "s2"))
+    assert spark.table("registered_users").count() == 1
 
 
 def test_cells_last_write_wins(spark, tmp_path):

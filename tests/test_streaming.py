@@ -11,6 +11,7 @@ from shoplens.functions.text import split_keep_inner
 from shoplens.plans import ads, messages
 from shoplens.sources.tables import SCHEMAS, load
 from shoplens.streaming import jobs as J
+from shoplens.streaming.sinks import latest_sink, read_current
 from shoplens.streaming.sources import topic_file_stream
 from tests.helpers import spark_rows
 
@@ -239,3 +240,45 @@ def test_failed_batch_counts_once_after_restart(spark, base):
                             f"{base}/ck").awaitTermination()
     assert tuple(J.delivery_totals(spark, f"{base}/counters").first()) == (2, 2)
     assert spark.read.parquet(f"{base}/topic").count() == 2
+
+
+def test_totals_open_few_folders_however_many_batches(spark, base):
+    """Batches that change some words each; a snapshot is due after every third."""
+    write = latest_sink(f"{base}/t", J.WORD_COUNT_SCHEMA, ["word"], ["count"], every=3)
+    want = {}
+    for batch_id in range(11):
+        changed = {f"w{i}": batch_id * 10 + i for i in range(batch_id % 4, 5)}
+        want |= changed
+        write(spark.createDataFrame(list(changed.items()), J.WORD_COUNT_SCHEMA), batch_id)
+        if batch_id in (5, 6):  # a replay after a failure
+            write(spark.createDataFrame(list(changed.items()), J.WORD_COUNT_SCHEMA), batch_id)
+        got = J.running_totals(spark, f"{base}/t")
+        assert {r.word: r["count"] for r in got.collect()} == want
+        folders = {os.path.dirname(f) for f in read_current(spark, f"{base}/t", J.WORD_COUNT_SCHEMA).inputFiles()}
+        assert len(folders) <= 3
+    assert J.running_totals(spark, f"{base}/none").count() == 0
+
+
+def click(user, ad, second, offset):
+    """A click made up for this test, on 2026-03-01 or, from second 86400 on, the day after."""
+    return ("ad_log", 0, offset, None, None, f"{(1772323200 + second) * 1000} 1 1 {user} {ad}")
+
+
+def test_blocked_users_lose_their_earlier_clicks_too(spark, base):
+    files = [[click(1, 5, 0, 0), click(1, 5, 1, 1), click(2, 5, 0, 2), click(1, 6, 9, 3)],
+             [click(1, 5, 1, 4), click(2, 5, 1, 5), click(2, 5, 86400, 6)],  # a redelivery; two days
+             [click(1, 5, 2, 7), click(3, 6, 0, 8)],  # the third click on one day
+             [click(1, 7, 3, 9)]]
+
+    def run():
+        J.start_ad_clean_counts(stream(spark, base), f"{base}/counts", f"{base}/blocked",
+                                f"{base}/ck").awaitTermination()
+        got = J.ad_clean_counts(spark, f"{base}/counts", f"{base}/blocked").collect()
+        return {r.ad_id: (r.clean_clicks, r.blocked_clicks) for r in got}
+
+    for i, rows in enumerate(files[:2]):
+        drop_file(spark, base, f"f{i}", rows)
+    assert run() == {5: (5, 0), 6: (1, 0)}
+    for i, rows in enumerate(files[2:]):
+        drop_file(spark, base, f"g{i}", rows)
+    assert run() == run() == {5: (3, 3), 6: (1, 1), 7: (0, 1)}
