@@ -61,9 +61,14 @@ def test_rewritten_cells_count_once(spark, sf_dir, tmp_path):
     assert run_order_cells_scan(spark, sf_dir).count() > 0
 
 
-def test_session_rollup_shuffles_once(spark, sf_dir, capsys):
+def test_session_rollup_shuffles_raw_rows_once(spark, sf_dir, capsys):
+    """Only sums, one row for each session and stretch of time, are shuffled after that."""
     session_rollup(load(spark, sf_dir, "visit_actions")).explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    plan = capsys.readouterr().out
+    merge, raw = [part.splitlines()[0] for part in plan.split("Exchange ")[1:]]
+    assert "hashpartitioning(session_id" in merge and "ENSURE_REQUIREMENTS" in merge
+    assert "_stretch" in raw and "REPARTITION_BY_COL" in raw
+    assert "partial_" in plan.split("Exchange ")[1].splitlines()[1]
 
 
 SAMPLES = """
