@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, by SimHash of item-sized windows.
 
 A window as long as a benchmark item slides over a document, and a 64-bit
-SimHash sums up its weighted word shingles.  Fingerprints are looked up block
+SimHash sums up its word shingles.  Fingerprints are looked up block
 by block: two that differ in at most ``RADIUS`` bits differ in at most
 ``RADIUS // BLOCKS`` bits of some block, so no fingerprint within the radius is
 missed.  Items found this way are compared by exact weighted similarity.
@@ -10,6 +10,7 @@ missed.  Items found this way are compared by exact weighted similarity.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,8 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.near_documents import shingle_hashes
-from shoplens.llm.rows import add_columns, read_table
+from shoplens.config import materialize
+from shoplens.llm.near_documents import shingle_hashes, shingles
+from shoplens.llm.rows import add_columns, map_rows, read_table
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -30,51 +32,50 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LEAKS = "array<struct<item_id: long, similarity: double, start: int, end: int>>"
 
 
-def fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray,
-                 size: int) -> np.ndarray:
+def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """SimHash of ``size`` shingles from each start, as rows of eight bytes."""
     signs = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1) * 2.0 - 1
-    sums = np.concatenate([np.zeros((1, 64)), np.cumsum(signs * weights[:, None], axis=0)])
+    sums = np.concatenate([np.zeros((1, 64)), np.cumsum(signs, axis=0)])
     return np.packbits(sums[starts + size] - sums[starts] > 0, axis=1)
 
 
 class Benchmark:
-    """Items, their weighted shingles and the block index of their fingerprints."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        found = [(item, shingle_hashes(text, WORDS)) for item, text in items
-                 if len((text or "").encode().split()) >= WORDS]
-        every = np.concatenate([np.unique(hashes) for _, hashes in found] or [np.empty(0, np.uint64)])
-        # A shingle that many items share says less about any of them.
-        self.known, held = np.unique(every, return_counts=True)
-        self.weights = 1.0 / held
+    """Items, their weighted shingles and the block index of their fingerprints.
+
+    A shingle that ``n`` items hold weighs ``1 / n``, as it says less about any
+    of them.  ``holders`` names those that several items hold, also items that
+    are not among these.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], holders: dict[int, int]):
+        found = [(item, shingle_hashes(text, WORDS)) for item, text in items if _searched(text)]
+        self.known = np.unique(np.concatenate([hashes for _, hashes in found] or [np.empty(0, np.uint64)]))
+        self.weights = 1.0 / np.array([holders.get(h, 1) for h in self.known.view(np.int64).tolist()])
         self.sizes = {}
         bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
         near = (bits[:, None] != bits[None]).sum(2) <= RADIUS // BLOCKS
         for size in sorted({len(hashes) for _, hashes in found}):
             same = [(item, hashes) for item, hashes in found if len(hashes) == size]
-            prints = np.concatenate([fingerprints(h, self.weigh(h)[0], np.array([0]), size)
-                                     for _, h in same])
+            prints = np.concatenate([fingerprints(h, np.array([0]), size) for _, h in same])
             sets = [np.unique(h) for _, h in same]
-            mass = np.array([self.weigh(s)[0].sum() for s in sets])
+            mass = np.array([self.weigh(s).sum() for s in sets])
             index = np.stack([near[prints[:, block]].T for block in range(BLOCKS)])
             self.sizes[size] = [item for item, _ in same], sets, mass, prints, index
 
-    def weigh(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weight of each shingle (1 outside the benchmark), and whether an item has it."""
+    def weigh(self, hashes: np.ndarray) -> np.ndarray:
+        """Weight of each shingle, 0 for those that no item has."""
         if not len(self.known):
-            return np.ones(len(hashes)), np.zeros(len(hashes), bool)
+            return np.zeros(len(hashes))
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        held = self.known[at] == hashes
-        return np.where(held, self.weights[at], 1.0), held
+        return np.where(self.known[at] == hashes, self.weights[at], 0.0)
 
     def find(self, text: str) -> list[tuple[int, float, int, int]]:
         """Item, similarity, and the characters of the best window, for each item in the text."""
         hashes = shingle_hashes(text, WORDS)
-        weights, held = self.weigh(hashes)
-        if not held.any():
+        weights = self.weigh(hashes)
+        if not weights.any():
             return []
-        shared = np.concatenate([[0.0], np.cumsum(weights * held)])
+        shared = np.concatenate([[0.0], np.cumsum(weights)])
         best: dict[int, tuple[float, int, int]] = {}
         for size, (items, sets, mass, prints, index) in self.sizes.items():
             width = min(size, len(hashes))
@@ -86,15 +87,15 @@ class Benchmark:
                 if not len(starts):
                     continue
                 part = slice(starts[0], starts[-1] + width)
-                own = fingerprints(hashes[part], weights[part], starts - starts[0], width)
+                own = fingerprints(hashes[part], starts - starts[0], width)
                 close = reduce(np.logical_or, (index[b][own[:, b]] for b in range(BLOCKS)))
                 windows, found = np.nonzero(close)
                 apart = np.bitwise_count(own[windows] ^ prints[found]).sum(1)
                 for i, k in zip(windows[apart <= RADIUS], found[apart <= RADIUS]):
                     at = int(starts[i])
                     window = np.unique(hashes[at:at + width])
-                    both = self.weigh(np.intersect1d(window, sets[k], True))[0].sum()
-                    score = both / (self.weigh(window)[0].sum() + mass[k] - both)
+                    common = np.intersect1d(window, sets[k], True)
+                    score = self.weigh(common).sum() / (mass[k] + len(window) - len(common))
                     if score >= SIMILARITY - 1e-9 and score > best.get(items[k], (0,))[0]:
                         best[items[k]] = float(score), at, width
         if not best:
@@ -104,32 +105,51 @@ class Benchmark:
                       for item, (score, at, width) in best.items())
 
 
-def _parts(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
-    """The items in parts of bounded size, and whether a part is the last."""
+def _searched(text: str | None) -> bool:
+    return len((text or "").encode().split()) >= WORDS
+
+
+def _parts(benchmark: DataFrame, items_per_pass: int) -> Iterator[tuple[Benchmark, bool]]:
+    """The items in parts of bounded size, and whether a part is the last.
+
+    Holders are counted over all items, and each part takes the counts of its
+    own shingles, so a result does not depend on how items are parted.
+    """
     items = benchmark.select("item_id", "text").dropna().distinct()
-    parts = max(1, -(-items.count() // ITEMS_PER_PASS))
+    parts = max(1, -(-items.count() // items_per_pass))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+
+    def start():
+        return lambda part, text: ((part, h) for h in (
+            shingles(text, WORDS).view(np.int64).tolist() if _searched(text) else ()))
+
+    held = map_rows(items.select("part", "text"), "part long, shingle long", start).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.collect_set("part").alias("parts")).where("holders > 1")
+    held = materialize(held.select("shingle", "holders", F.explode("parts").alias("part")))
     for k in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
-        yield sorted(map(tuple, part.collect())), k + 1 == parts
+        texts = items.where(F.col("part") == k).select("item_id", "text").collect()
+        holders = held.where(F.col("part") == k).select("shingle", "holders").collect()
+        yield Benchmark(sorted(map(tuple, texts)), dict(map(tuple, holders))), k + 1 == parts
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-               keep_text: bool = True) -> DataFrame:
+               keep_text: bool = True, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """Add ``leaks``: benchmark items whose text a document holds, whole or nearly.
 
     Each has the item's id, the weighted similarity of five-word shingles (0.8
     or more) and the first and last character of the best window.  Null texts
     hold nothing.  Items without id or with under five words are not looked for,
-    as any text might hold them.  A large benchmark is searched in passes, so
-    that a bounded number of items travels to the tasks at a time.
+    as any text might hold them.  A large benchmark is searched in passes, so that
+    ``items_per_pass`` items travel to the tasks at a time.  An old column
+    ``leaks`` is replaced.
     """
     found = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
-    for items, last in _parts(benchmark):
-        known = Benchmark(items)
-        before = found.withColumnRenamed("leaks", "_before")
+    earlier = f"_{uuid.uuid4().hex}"  # no column of the documents has this name
+    for known, last in _parts(benchmark, items_per_pass):
+        before = found.withColumnRenamed("leaks", earlier)
         found = add_columns(before, text_col, {"leaks": LEAKS}, lambda known=known: (
             lambda text: (known.find(text),)), keep_text or not last)
-        found = found.withColumn("leaks", F.concat("_before", "leaks")).drop("_before")
+        found = found.withColumn("leaks", F.concat(earlier, "leaks")).drop(earlier)
     return found
 
 

@@ -25,7 +25,7 @@ BINS = BANDS * BAND_BINS
 SKETCH_BINS = 512  # one byte each, to compare documents without their sets
 CENTRES = 3  # documents of a band key that all its others are compared with
 BLOCK = 512  # documents of a band key in one block
-SLACK = 0.05  # how far below the threshold a sketch may estimate a real link
+SLACK = 0.1  # how far below the threshold a sketch may estimate a real link
 FILTER_BITS = 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 

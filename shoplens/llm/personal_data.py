@@ -1,8 +1,8 @@
 """Personal data in texts, from labelers that vote and a classifier they train.
 
 Strict patterns find what is certain.  Wider patterns propose more spans, on
-which three labelers vote: the shape of the value, a list of known words, and
-the text before it.  Expectation-maximisation estimates from the votes alone how
+which three labelers vote: the shape of the value, what words (or no words) it is
+made of, and the text before it.  Expectation-maximisation estimates from the votes alone how
 reliable each labeler is, and the resulting beliefs train a span classifier that
 decides which proposals to add.  Everything runs as column expressions; only
 counts per vote pattern and feature reach the driver.
@@ -45,7 +45,9 @@ SHAPES = {"email": r"(?i)\.[a-z]{2,10}$|dot ?[)\]] ?[a-z]{2,10}$", "ip": "", "ca
           # Tried once per run of characters, so a very long value stays linear; = may pad its end.
           "secret": r"(?<![^\s=:])(?=[^\s=:]{8})[^\s=:0-9]*+[0-9][^\s=:]*+={0,2}$"}
 WORDS = {"email": r"(?i)(?:com|net|org|edu|gov|io|info|de|fr|es|uk)$", "ip": "", "card": "",
-         "phone": r"^\(?[2-9][0-9]{2}\)?.[2-9]", "secret": r"(?i)^(?:password|passwd|token|secret|api)"}
+         "phone": r"^\(?[2-9][0-9]{2}\)?.[2-9]",
+         # No word of a language mixes letters with digits or capitals.
+         "secret": r"^[^=:]*+[=:]\s{0,3}[\"']?\S*?(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z])"}
 CUES = {"email": r"(?i)mail|contact|write|reach|address", "ip": "", "card": "",
         "phone": r"(?i)tel|phone|call|mobile|fax|cell|number|reach", "secret": r"(?s)(?:^|[\s,;{\"'])$"}
 LEFT = 24  # characters before a span that the context labeler reads

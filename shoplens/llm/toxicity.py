@@ -197,8 +197,11 @@ def fit_chain(texts: list[str], labels: list[int], toxic_share: float) -> Chain:
     whole = -(-len(features) // RUN) * RUN
     grid = [np.pad(np.array(x), (0, whole - len(x))).reshape(-1, RUN) for x in (features, states)]
     told = grid[0].any(1)
-    used = np.concatenate([np.flatnonzero(kind)[::max(1, kind.sum() // MOST_RUNS)][:MOST_RUNS]
-                           for kind in (told, ~told)])
+    # Runs are drawn evenly, besides one for each feature.
+    used = [np.unique(grid[0], return_index=True)[1] // RUN]
+    for kind in (np.flatnonzero(told), np.flatnonzero(~told)):
+        used.append(kind[np.linspace(0, len(kind) - 1, min(len(kind), MOST_RUNS)).astype(int)])
+    used = np.unique(np.concatenate(used))
     chain.toxic, chain.moves = _train(grid[0][used], grid[1][used], len(chosen) + 1)
 
     # Logistic regression from summed evidence to the label, weighted to the true shares.
@@ -219,18 +222,20 @@ def fit_chain(texts: list[str], labels: list[int], toxic_share: float) -> Chain:
     return chain
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Chain:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
+                   sample_chars: int = SAMPLE_CHARS) -> Chain:
     """Fit on at most ``sample_docs`` documents of either label, drawn by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.
-    Rows with nulls are skipped.  Without toxic or clean rows every document
+    Rows with nulls are skipped, and so are texts longer than ``sample_chars``, as
+    the sample is held in memory.  A document labelled both ways is toxic.  Without toxic or clean rows every document
     later gets the same score.
     """
-    known = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
                   .limit(sample_docs) for label in (0, 1)]
-    sample = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(
+    sample = docs.select("doc_id", "text").where(F.length("text") <= sample_chars).join(
         F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
     rows = sample.select("text", "toxic").distinct().collect()
     rows.sort()

@@ -36,5 +36,19 @@ def test_whole_run_leaves_no_leak_and_no_address(spark):
     assert all(len(r.piece_ids) + 1 == len(r.piece_bounds) for r in rows)
 
 
+def test_other_columns_come_through_unchanged(spark):
+    """Columns named like those that the stages work with, in documents that all stay."""
+    names = ["personal_data", "_row", "row", "leaks", "decoded", "toxic_score", "toxic_spans", "_text", "a.b"]
+    rows = [(f"{i}", *[f"{name}{i}" for name in names], i, text) for i, text in enumerate(
+        [None, "", "a plain text", " ".join(f"w{n}" for n in range(50))])]
+    docs = spark.createDataFrame(rows, ["id", *names, "doc_id", "text"])
+    for frame in (docs, docs.limit(0)):
+        left = frame
+        for _, stage in corpus_pipeline.STAGES:
+            left = stage(spark, left, data_dir("sf0.001"))
+        assert left.columns == [*docs.columns, "piece_ids", "piece_bounds"]
+        assert sorted(tuple(r)[:-2] for r in left.collect()) == sorted(map(tuple, frame.collect()))
+
+
 def test_odd_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_dir("odd")).count() > 0
