@@ -22,10 +22,10 @@ from shoplens.llm.rows import map_rows, read_table
 
 BANDS, BAND_BINS = 24, 5  # a pair at 0.8 shares no band once in 14,000 times
 BINS = BANDS * BAND_BINS
-SKETCH_BINS = 512  # one byte each, to compare documents without their sets
+SKETCH_BINS = 2048  # one byte each, to compare documents without their sets
 CENTRES = 3  # documents of a band key that all its others are compared with
 BLOCK = 512  # documents of a band key in one block
-SLACK = 0.1  # how far below the threshold a sketch may estimate a real link
+SLACK = 0.05  # how far below the threshold a sketch may estimate a real link
 FILTER_BITS = 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -90,7 +90,7 @@ def band_keys(found: np.ndarray, donors: np.ndarray) -> np.ndarray:
 
 def sketch(found: np.ndarray) -> bytes:
     """A byte of the least hash in each of many bins; 0 marks an empty bin."""
-    bins, first = np.unique(found >> np.uint64(55), return_index=True)
+    bins, first = np.unique(found // np.uint64(2**64 // SKETCH_BINS), return_index=True)
     out = np.zeros(SKETCH_BINS, np.uint8)
     out[bins] = found[first] % np.uint64(255) + np.uint64(1)
     return out.tobytes()
