@@ -114,38 +114,34 @@ def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
-def edges(doc: int, text: str, word: list[int], words: list[int], component: list[int],
-          first: list[int]) -> Iterator[tuple]:
-    """Both edges of each copied paragraph, with the words beyond them.
+def copied_runs(doc: int, text: str, word: list[int], words: list[int], component: list[int],
+                first: list[int]) -> Iterator[tuple]:
+    """Runs of neighbouring copies with the words beyond both ends, the nearest first.
 
-    ``run`` names the run of copies that ends at the edge, by its first word,
-    and ``own`` is the number of words up to the next run; both are null inside
-    a run.  A key stands for the group and all words from the edge up to one.
+    Where the document is the first holder of a group, a row without a place
+    gives the words around that copy, for later holders to compare theirs with.
     """
     hashes, (starts, ends) = word_hashes(text), word_spans(text)
-    bounds = cuts(hashes)
-    order = np.argsort(word)
+    short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    bounds, order = cuts(hashes), np.argsort(word)
     low, group = np.array(word)[order], np.array(component)[order]
     high, kept = low + np.array(words)[order], np.array(first)[order] == doc
-    breaks = np.flatnonzero((low[1:] != high[:-1]) | (kept[1:] != kept[:-1])) + 1
-    heads, tails = np.append(0, breaks), np.append(breaks, len(low)) - 1
-    run = np.repeat(heads, tails - heads + 1)
     # Had a text gone on alike past the next cut and its reach, that paragraph would be a copy too.
     least = np.maximum(bounds[np.maximum(np.searchsorted(bounds, low) - 1, 0)] - REACH, 0)
     most = np.minimum(bounds[np.minimum(np.searchsorted(bounds, high) + 1, len(bounds) - 1)] + REACH,
                       len(hashes))
-    for n, head in enumerate(run):
-        name, seed = int(low[head]), group[n:n + 1].view(np.uint64) * ODD[0]
-        for side, edge, char, beyond, chars, last, room in (
-                (-1, low[n], starts[low[n]], hashes[least[n]:low[n]][::-1],
-                 starts[least[n]:low[n]][::-1], n == head, low[n] - (high[n - 1] if n else 0)),
-                (1, high[n], ends[high[n] - 1], hashes[high[n]:most[n]], ends[high[n]:most[n]],
-                 n + 1 == len(run) or run[n + 1] != head,
-                 (low[n + 1] if n + 1 < len(run) else len(hashes)) - high[n])):
-            mixed = (beyond ^ np.arange(1, len(beyond) + 1, dtype=np.uint64) * ODD[1]) * ODD[2]
-            keys = np.cumsum(mixed ^ mixed >> np.uint64(31), dtype=np.uint64) + seed + np.uint64(side + 1)
-            yield (doc, name if last else None, bool(kept[n]), int(group[head]), side, int(edge),
-                   int(char), int(room) if last else None, keys.view(np.int64), chars.astype(np.int32))
+    firsts = np.flatnonzero(kept)
+    for n in firsts[np.unique(group[firsts], return_index=True)[1]]:
+        yield (doc, True, int(group[n]), None, None, None, None, None,
+               short[least[n]:low[n]][::-1], short[high[n]:most[n]], None, None)
+    breaks = np.flatnonzero((low[1:] != high[:-1]) | (kept[1:] != kept[:-1])) + 1
+    least = np.maximum(least, np.append(0, high[:-1]))  # up to the next copy
+    most = np.minimum(most, np.append(low[1:], len(hashes)))
+    for head, tail in zip(np.append(0, breaks), np.append(breaks, len(low)) - 1):
+        before, after = slice(least[head], low[head]), slice(high[tail], most[tail])
+        yield (doc, bool(kept[head]), int(group[head]), int(group[tail]), int(low[head]), int(high[tail]),
+               int(starts[low[head]]), int(ends[high[tail] - 1]), short[before][::-1], short[after],
+               starts[before][::-1].astype(np.int32), ends[after].astype(np.int32))
 
 
 def _slot(unit: str, doc: str) -> Column:
@@ -217,6 +213,35 @@ def _left_apart(members: DataFrame, sets: DataFrame, joined: DataFrame) -> DataF
     return dealt.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def _grown(runs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Runs that reach as far as their words agree with those around the group's first copy.
+
+    The first copy itself reaches as far as any later one that ends beside it.
+    """
+    around = firsts.dropDuplicates(["group"]).select(F.col("group").alias("at"), F.inline(F.array(
+        F.struct(F.lit(-1).alias("side"), F.col("before").alias("theirs")),
+        F.struct(F.lit(1).alias("side"), F.col("after").alias("theirs")))))
+    ends = runs.select("doc", "kept", F.col("low").alias("run"), F.inline(F.array(
+        F.struct(F.lit(-1).alias("side"), F.col("group").alias("at"), F.col("low").alias("word"),
+                 F.col("before").alias("mine"), F.col("starts").alias("chars")),
+        F.struct(F.lit(1).alias("side"), F.col("last").alias("at"), F.col("high").alias("word"),
+                 F.col("after").alias("mine"), F.col("ends").alias("chars"))))).where(F.size("mine") > 0)
+    differs = F.array_position(F.zip_with("mine", "theirs", lambda a, b: a.eqNullSafe(b)), False)
+    later = ends.where("not kept").join(around.where(F.size("theirs") > 0), ["at", "side"]).withColumn(
+        "alike", F.when(differs > 0, differs - 1).otherwise(F.size("mine")).cast("int")).where("alike > 0")
+    reach = later.groupBy("at", "side").agg(F.max("alike").alias("alike"))
+    first = ends.where("kept").join(reach, ["at", "side"]).withColumn("alike", F.least("alike", F.size("mine")))
+    names = ["doc", "kept", "run"]
+    steps = [part.select(*names, F.lit(None).cast("long").alias("group"),
+                         (F.col("word") + F.col("side") * F.col("alike")).alias("low"),
+                         F.element_at("chars", F.col("alike")).alias("start"))
+             .withColumns({"high": F.col("low"), "end": F.col("start")}) for part in (later, first)]
+    whole = runs.select(*names[:2], F.col("low").alias("run"), "group", "low", "start", "high", "end")
+    return whole.unionByName(steps[0]).unionByName(steps[1]).groupBy(*names).agg(
+        F.max("group").alias("group"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, start, end, words, group, kept`` for every passage that another document shares.
 
@@ -275,22 +300,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.collect_list(F.struct("word", "words", "component", "first")).alias("copies"))
     map_rows(docs.join(copies, "doc").select("doc", "text", "copies.word", "copies.words",
                                              "copies.component", "copies.first"),
-             "doc long, run int, kept boolean, group long, side int, word int, char int, own int, "
-             "keys array<long>, chars array<int>", lambda: edges).write.parquet(f"{folder}/edges")
-    found = spark.read.parquet(f"{folder}/edges")
-
-    # A passage goes on while another document does, and a copy while an earlier one does.
-    alike = found.select("doc", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    names = ["doc", "run", "kept", "group"]
-    ends = found.where("run is not null")
-    steps = ends.select(*names, "side", "word", "own", F.posexplode(F.arrays_zip("keys", "chars"))).where(
-        "pos < own").select(*names, (F.col("word") + F.col("side") * (F.col("pos") + 1)).alias("word"),
-                            F.col("col.chars").alias("char"), F.col("col.keys").alias("key"))
-    grown = steps.join(alike, "key").where("kept or first < doc").select(*names, "word", "char")
-    runs = ends.select(*names, "word", "char").unionByName(grown).groupBy(*names).agg(
-        F.min("word").alias("low"), F.max("word").alias("high"),
-        F.min("char").alias("start"), F.max("char").alias("end"))
+             "doc long, kept boolean, group long, last long, low int, high int, start int, end int, "
+             "before array<int>, after array<int>, starts array<int>, ends array<int>",
+             lambda: copied_runs).write.parquet(f"{folder}/runs")
+    found = spark.read.parquet(f"{folder}/runs")
+    runs = _grown(found.where("low is not null"), found.where("low is null"))
 
     # Runs that have grown together are one passage.
     order = Window.partitionBy("doc", "kept").orderBy("low", "run")
