@@ -27,10 +27,8 @@ from shoplens.llm.rows import map_rows, read_table
 REACH = 4  # a cut has the least hash among this many words on both sides
 WORDS = 5
 PERCENT = 80
-PAIRED = 24  # shingles up to which keys are made of two hashes, not one
 SMALLEST = PERCENT // (100 - PERCENT)  # smaller sets are similar only if equal
 BLOCK = 256  # classes of a key in one block
-HIGH, LOW = np.tril_indices(PAIRED, -1)  # pairs of ranks, those of the least hashes first
 LEAST_WORDS = 15  # shorter repeats, such as common lines, are not passages
 FILTER_BITS = 1 << 22
 
@@ -74,9 +72,8 @@ def fold(combine: np.ufunc, values: np.ndarray, first: np.ndarray, last: np.ndar
 def near_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys, and the paragraph of each; similar but unequal paragraphs always share one.
 
-    Sets of ``n`` that have ``least`` members in common share at least ``k`` of
-    their ``n - least + k`` smallest hashes.  Pairs of these are rarer than single
-    ones, but too many for long paragraphs.
+    Sets of ``n`` that have ``least`` members in common share at least one of
+    their ``n - least + 1`` smallest hashes.
     """
     sizes = last - first - WORDS + 2
     owner = np.repeat(np.arange(len(first)), sizes)
@@ -86,22 +83,11 @@ def near_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[
     mixed = mixed[order]
     fresh = np.append(True, (mixed[1:] != mixed[:-1]) | (owner[1:] != owner[:-1]))[:len(mixed)]
     mixed, n = mixed[fresh], np.bincount(owner[fresh], minlength=len(first))
-    begin, spare = np.cumsum(n) - n, n + (-PERCENT * n // 100)
     # Sets too small to lack a member have no similar ones.
-    paired = np.where((n >= SMALLEST) & (n <= PAIRED),
-                      (spare + 2) * (spare + 1) // 2, 0)
-    single = np.where(100 * n >= PERCENT * (PAIRED + 1), spare + 1, 0)
-    keys, owners = [], []
-    for count, pairs in ((paired, True), (single, False)):
-        of = np.repeat(np.arange(len(first)), count)
-        at = np.arange(len(of)) - (np.cumsum(count) - count)[of]
-        if pairs:
-            key = (mixed[begin[of] + LOW[at]] * ODD[1]) ^ mixed[begin[of] + HIGH[at]]
-        else:
-            key = mixed[begin[of] + at] * ODD[2]
-        keys.append(key.view(np.int64))
-        owners.append(of)
-    return np.concatenate(keys), np.concatenate(owners)
+    count = np.where(n >= SMALLEST, n + (-PERCENT * n // 100) + 1, 0)
+    of = np.repeat(np.arange(len(first)), count)
+    at = np.arange(len(of)) + (np.cumsum(n) - n - np.cumsum(count) + count)[of]
+    return mixed[at].view(np.int64), of
 
 
 def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -218,17 +204,17 @@ def _grown(runs: DataFrame, firsts: DataFrame) -> DataFrame:
 
     The first copy itself reaches as far as any later one that ends beside it.
     """
-    around = firsts.dropDuplicates(["group"]).select(F.col("group").alias("at"), F.inline(F.array(
-        F.struct(F.lit(-1).alias("side"), F.col("before").alias("theirs")),
-        F.struct(F.lit(1).alias("side"), F.col("after").alias("theirs")))))
+    around = firsts.dropDuplicates(["group"]).select(F.col("group").alias("at"), "before", "after")
     ends = runs.select("doc", "kept", F.col("low").alias("run"), F.inline(F.array(
         F.struct(F.lit(-1).alias("side"), F.col("group").alias("at"), F.col("low").alias("word"),
                  F.col("before").alias("mine"), F.col("starts").alias("chars")),
         F.struct(F.lit(1).alias("side"), F.col("last").alias("at"), F.col("high").alias("word"),
                  F.col("after").alias("mine"), F.col("ends").alias("chars"))))).where(F.size("mine") > 0)
     differs = F.array_position(F.zip_with("mine", "theirs", lambda a, b: a.eqNullSafe(b)), False)
-    later = ends.where("not kept").join(around.where(F.size("theirs") > 0), ["at", "side"]).withColumn(
-        "alike", F.when(differs > 0, differs - 1).otherwise(F.size("mine")).cast("int")).where("alike > 0")
+    later = materialize(ends.where("not kept").join(around, "at").withColumn(
+        "theirs", F.when(F.col("side") < 0, F.col("before")).otherwise(F.col("after"))).withColumn(
+        "alike", F.when(differs > 0, differs - 1).otherwise(F.size("mine")).cast("int")).where(
+        "alike > 0").drop("before", "after", "theirs", "mine"))
     reach = later.groupBy("at", "side").agg(F.max("alike").alias("alike"))
     first = ends.where("kept").join(reach, ["at", "side"]).withColumn("alike", F.least("alike", F.size("mine")))
     names = ["doc", "kept", "run"]
@@ -291,8 +277,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     # A group counts if it spans documents; its first place stays.
-    groups = classes.select(F.col("unit").alias("id"), "doc", "last").join(near, "id", "left").where(
-        "component is not null or doc < last").withColumn("component", F.coalesce("component", "id"))
+    classes.select(F.col("unit").alias("id"), "doc", "last").join(near, "id", "left").where(
+        "component is not null or doc < last").withColumn("component", F.coalesce("component", "id")).write.parquet(
+        f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
     spread = groups.groupBy("component").agg(F.min("doc").alias("first"), F.max("last").alias("last"))
     shared = groups.select(F.col("id").alias("unit"), "component").join(
         spread.where("first < last").drop("last"), "component")
