@@ -5,9 +5,10 @@ so a passage falls into the same paragraphs wherever it stands.  Equal
 paragraphs are one class from the start.  Every class has so many of its least
 MinHash values as keys that similar ones share a key.  Classes are compared with
 the first of their key, then those still apart with each other, block by block.
-Exact similarity decides, and connected classes form one group of copies.  Neighbouring copies join into passages, which
-grow word by word as far as another document goes on alike.  All but the first
-are to be removed.
+Exact similarity decides, and connected classes form one group of copies.
+Neighbouring copies join into passages, which grow word by word as far as the
+text agrees with that of the group's first holder.  All but the first are to be
+removed.
 """
 
 from __future__ import annotations
