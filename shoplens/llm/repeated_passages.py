@@ -13,11 +13,12 @@ removed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import materialize, run_dir
@@ -31,7 +32,8 @@ PERCENT = 80
 SMALLEST = PERCENT // (100 - PERCENT)  # smaller sets are similar only if equal
 BLOCK = 256  # classes of a key in one block
 LEAST_WORDS = 15  # shorter repeats, such as common lines, are not passages
-FILTER_BITS = 1 << 22
+BUSY_KEYS = 1000  # at most so many keys hold more than this fraction of all rows
+PARTS = 256  # of a busy key
 
 
 def cuts(hashes: np.ndarray) -> np.ndarray:
@@ -131,42 +133,55 @@ def copied_runs(doc: int, text: str, word: list[int], words: list[int], componen
                starts[before][::-1].astype(np.int32), ends[after].astype(np.int32))
 
 
-def _slot(unit: str, doc: str) -> Column:
-    """Place of a class, as its document holds it, in a fixed-size filter."""
-    bits = F.lit(FILTER_BITS)
-    return F.pmod(F.pmod(unit, bits) + F.pmod(doc, bits) * 8191, bits)
+def _by_document(docs: DataFrame, path: str) -> DataFrame:
+    """The texts, stored in buckets of ``doc``: joins on it move only the other side."""
+    spark, name = docs.sparkSession, f"texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs.repartition(buckets, "doc").write.bucketBy(buckets, "doc").sortBy("doc").option(
+        "path", path).option("compression", "zstd").saveAsTable(name)
+    texts = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay, and the frame knows their buckets
+    return texts
 
 
-def _filter(slots: DataFrame) -> Callable[[], np.ndarray]:
-    """A filter of fixed size that knows the given slots."""
-    wanted = np.zeros(FILTER_BITS, bool)
-    wanted[slots.distinct().toPandas().iloc[:, 0].to_numpy(np.int64)] = True
-    packed = np.packbits(wanted)
-    return lambda: np.unpackbits(packed).view(bool)
+def _stars(keyed: DataFrame) -> DataFrame:
+    """``key, a, a_doc, b, b_doc``: links from one class of every key to all its others.
 
-
-def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
+    Keys that hold a notable share of all rows are split into parts by document.
+    Each part has a first class, and the first of these is linked to the rest.
+    """
+    busy = keyed.agg(F.count(F.lit(1)).alias("rows"), F.expr(
+        f"approx_top_k(key, {BUSY_KEYS}, {100 * BUSY_KEYS})").alias("top")).select(
+        "rows", F.inline("top")).where(F.col("count") * BUSY_KEYS > F.col("rows")).select(
+        F.col("item").alias("key"), F.lit(True).alias("busy"))
+    part = F.when(F.col("busy"), F.pmod(F.xxhash64("doc"), F.lit(PARTS))).otherwise(-1)
+
+    def centred(rows: DataFrame, *by: str) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy("b", "b_doc")
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select("*", F.first("b").over(so_far).alias("a"), F.first("b_doc").over(so_far).alias("a_doc"),
+                           F.lag("b").over(order).alias("last")).where("last is null or last <> b").drop("last")
+
+    rows = keyed.join(F.broadcast(busy), "key", "left").select(
+        "key", part.alias("part"), F.col("owner").alias("b"), F.col("doc").alias("b_doc"))
+    found = materialize(centred(rows, "key", "part").where("a <> b or part >= 0"))
+    tops = centred(found.where("a = b").select("key", "b", "b_doc"), "key")
+    return found.drop("part").unionByName(tops).where("a <> b")
+
+
+def _shingle_sets(texts: DataFrame, units: DataFrame) -> DataFrame:
     """``id, shingles`` for each ``id`` of ``units``, read from the document ``doc``."""
-    known_docs = _filter(units.select(F.pmod("doc", F.lit(FILTER_BITS))))
-    known_units = _filter(units.select(_slot("id", "doc")))
-
     def start():
-        docs_wanted, units_wanted = known_docs(), known_units()
-
-        def read(doc, text):
-            if not docs_wanted[doc % FILTER_BITS]:
-                return
+        def read(text, ids):
             hashes, first, last, classes = paragraphs(text)
-            slots = (classes % FILTER_BITS + doc % FILTER_BITS * 8191) % FILTER_BITS
-            for n in np.flatnonzero(units_wanted[slots]):
-                yield (int(classes[n]), doc,
-                       np.unique(hashes[first[n]:last[n] - WORDS + 2]).view(np.int64))
+            found, at = np.unique(classes, return_index=True)
+            for n in at[np.isin(found, ids)]:
+                yield int(classes[n]), np.unique(hashes[first[n]:last[n] - WORDS + 2]).view(np.int64)
 
         return read
 
-    # The filters may let others through, and a document may repeat a paragraph.
-    sets = map_rows(docs, "id long, doc long, shingles array<long>", start)
-    return sets.join(units, ["id", "doc"], "left_semi").dropDuplicates(["id"]).drop("doc")
+    wanted = units.groupBy("doc").agg(F.collect_list("id").alias("ids"))
+    return map_rows(texts.join(wanted, "doc").select("text", "ids"), "id long, shingles array<long>", start)
 
 
 def _left_apart(members: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
@@ -252,42 +267,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return cut
 
     folder = run_dir(spark, "passages")
-    map_rows(docs, "doc long, unit array<long>, word array<int>, words array<int>, key array<long>, "
+    texts = _by_document(docs, f"{folder}/texts")
+    map_rows(texts, "doc long, unit array<long>, word array<int>, words array<int>, key array<long>, "
              "owner array<long>", start).write.parquet(f"{folder}/paragraphs")
     cut_docs = spark.read.parquet(f"{folder}/paragraphs")
 
     def places(*columns: str) -> DataFrame:
         return cut_docs.select("doc", F.inline(F.arrays_zip(*columns)))
 
-    places("unit").groupBy("unit").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).write.parquet(
-        f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
-
-    keyed = places("key", "owner")
-    firsts = keyed.groupBy("key").agg(F.min("owner").alias("a"), F.min_by("doc", "owner").alias("a_doc"),
-                                      F.max("owner").alias("most")).where("a < most").drop("most")
-    stars = materialize(keyed.join(firsts, "key").where("a <> owner").groupBy(
-        "key", "a", "a_doc", F.col("owner").alias("b")).agg(F.min("doc").alias("b_doc")))
-    ends = stars.select(F.inline(F.array(
+    stars = materialize(_stars(places("key", "owner")))
+    ends = materialize(stars.select(F.inline(F.array(
         F.struct(F.col("a").alias("id"), F.col("a_doc").alias("doc")),
         F.struct(F.col("b").alias("id"), F.col("b_doc").alias("doc"))))).groupBy("id").agg(
-            F.min("doc").alias("doc"))
-    sets = materialize(_shingle_sets(docs, ends))
+            F.min("doc").alias("doc")))
+    sets = materialize(_shingle_sets(texts, ends))
     near = components(confirmed(stars.select("a", "b").distinct(), sets, PERCENT))
-    more = _left_apart(stars.select("key", F.col("b").alias("id")), sets, near)
+    more = _left_apart(stars.select("key", F.col("b").alias("id")).distinct(), sets, near)
     near = components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     # A group counts if it spans documents; its first place stays.
-    classes.select(F.col("unit").alias("id"), "doc", "last").join(near, "id", "left").where(
-        "component is not null or doc < last").withColumn("component", F.coalesce("component", "id")).write.parquet(
-        f"{folder}/groups")
+    equal = places("unit").groupBy(F.col("unit").alias("id")).agg(
+        F.min("doc").alias("least"), F.max("doc").alias("last")).where("least < last")
+    equal.join(near.join(ends, "id"), "id", "full").select(
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("least", "doc").alias("doc"),
+        F.coalesce("last", "doc").alias("last")).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     spread = groups.groupBy("component").agg(F.min("doc").alias("first"), F.max("last").alias("last"))
     shared = groups.select(F.col("id").alias("unit"), "component").join(
         spread.where("first < last").drop("last"), "component")
     copies = places("unit", "word", "words").join(shared, "unit").groupBy("doc").agg(
         F.collect_list(F.struct("word", "words", "component", "first")).alias("copies"))
-    map_rows(docs.join(copies, "doc").select("doc", "text", "copies.word", "copies.words",
+    map_rows(texts.join(copies, "doc").select("doc", "text", "copies.word", "copies.words",
                                              "copies.component", "copies.first"),
              "doc long, kept boolean, group long, last long, low int, high int, start int, end int, "
              "before array<int>, after array<int>, starts array<int>, ends array<int>",
