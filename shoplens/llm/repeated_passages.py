@@ -32,7 +32,7 @@ PERCENT = 80
 SMALLEST = PERCENT // (100 - PERCENT)  # smaller sets are similar only if equal
 BLOCK = 256  # classes of a key in one block
 LEAST_WORDS = 15  # shorter repeats, such as common lines, are not passages
-BUSY_KEYS = 1000  # at most so many keys hold more than this fraction of all rows
+BUSY_KEYS = 100  # a key is busy if it holds more than one in so many rows
 PARTS = 256  # of a busy key
 
 
@@ -103,7 +103,7 @@ def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
-def copied_runs(doc: int, text: str, word: list[int], words: list[int], component: list[int],
+def copied_runs(doc: int, text: str, unit: list[int], component: list[int],
                 first: list[int]) -> Iterator[tuple]:
     """Runs of neighbouring copies with the words beyond both ends, the nearest first.
 
@@ -111,10 +111,13 @@ def copied_runs(doc: int, text: str, word: list[int], words: list[int], componen
     gives the words around that copy, for later holders to compare theirs with.
     """
     hashes, (starts, ends) = word_hashes(text), word_spans(text)
+    _, low, last, classes = paragraphs(text)
+    by_class = np.argsort(unit)
+    copied = np.isin(classes, unit)
+    of = by_class[np.searchsorted(unit, classes[copied], sorter=by_class)]
     short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    bounds, order = cuts(hashes), np.argsort(word)
-    low, group = np.array(word)[order], np.array(component)[order]
-    high, kept = low + np.array(words)[order], np.array(first)[order] == doc
+    bounds, low, high = cuts(hashes), low[copied], last[copied] + 1
+    group, kept = np.array(component)[of], np.array(first)[of] == doc
     # Had a text gone on alike past the next cut and its reach, that paragraph would be a copy too.
     least = np.maximum(bounds[np.maximum(np.searchsorted(bounds, low) - 1, 0)] - REACH, 0)
     most = np.minimum(bounds[np.minimum(np.searchsorted(bounds, high) + 1, len(bounds) - 1)] + REACH,
@@ -151,7 +154,7 @@ def _stars(keyed: DataFrame) -> DataFrame:
     Each part has a first class, and the first of these is linked to the rest.
     """
     busy = keyed.agg(F.count(F.lit(1)).alias("rows"), F.expr(
-        f"approx_top_k(key, {BUSY_KEYS}, {100 * BUSY_KEYS})").alias("top")).select(
+        f"approx_top_k(key, {BUSY_KEYS}, {50 * BUSY_KEYS})").alias("top")).select(
         "rows", F.inline("top")).where(F.col("count") * BUSY_KEYS > F.col("rows")).select(
         F.col("item").alias("key"), F.lit(True).alias("busy"))
     part = F.when(F.col("busy"), F.pmod(F.xxhash64("doc"), F.lit(PARTS))).otherwise(-1)
@@ -261,15 +264,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             hashes, first, last, classes = paragraphs(text)
             if len(first):
                 keys, owners = near_keys(hashes, first, last)
-                yield (doc, classes, first.astype(np.int32), (last - first + 1).astype(np.int32),
-                       keys, classes[owners])
+                yield doc, np.unique(classes), keys, classes[owners]
 
         return cut
 
     folder = run_dir(spark, "passages")
     texts = _by_document(docs, f"{folder}/texts")
-    map_rows(texts, "doc long, unit array<long>, word array<int>, words array<int>, key array<long>, "
-             "owner array<long>", start).write.parquet(f"{folder}/paragraphs")
+    map_rows(texts, "doc long, unit array<long>, key array<long>, owner array<long>", start).write.parquet(
+        f"{folder}/paragraphs")
     cut_docs = spark.read.parquet(f"{folder}/paragraphs")
 
     def places(*columns: str) -> DataFrame:
@@ -295,10 +297,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spread = groups.groupBy("component").agg(F.min("doc").alias("first"), F.max("last").alias("last"))
     shared = groups.select(F.col("id").alias("unit"), "component").join(
         spread.where("first < last").drop("last"), "component")
-    copies = places("unit", "word", "words").join(shared, "unit").groupBy("doc").agg(
-        F.collect_list(F.struct("word", "words", "component", "first")).alias("copies"))
-    map_rows(texts.join(copies, "doc").select("doc", "text", "copies.word", "copies.words",
-                                             "copies.component", "copies.first"),
+    copies = places("unit").join(shared, "unit").groupBy("doc").agg(
+        F.collect_list(F.struct("unit", "component", "first")).alias("copies"))
+    map_rows(texts.join(copies, "doc").select("doc", "text", "copies.unit", "copies.component", "copies.first"),
              "doc long, kept boolean, group long, last long, low int, high int, start int, end int, "
              "before array<int>, after array<int>, starts array<int>, ends array<int>",
              lambda: copied_runs).write.parquet(f"{folder}/runs")
