@@ -49,6 +49,15 @@ def norm(v):
     return v
 
 
+def compared_before_shuffle(df, capsys) -> bool:
+    """Whether the plan aggregates rows between the scan and the first shuffle."""
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan, plan
+    return "Aggregate" in plan.rsplit("Exchange", 1)[1]
+
+
 def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import sessions as S
 from shoplens.sources.tables import SCHEMAS
+from tests.helpers import compared_before_shuffle
 
 
 def action(session, t, user=1, kw=None, cat=-1, page=1, date="2026-03-05"):
@@ -173,6 +174,16 @@ def test_sample_size_subset_and_seed(spark, sf_dir):
     assert abs(sub - 0.1 * m) <= 4 * (m * 0.1 * 0.9) ** 0.5
 
 
+def test_distinct_actions_are_compared_after_the_shuffle_only(spark, tmp_path, capsys):
+    # Made-up actions: one comes twice, one differs from it by a space.
+    rows = [action("a", clock(0), kw="tea"), action("a", clock(0), kw="tea"), action("a", clock(0), kw="tea "),
+            action("b", clock(1))]
+    actions(spark, rows).write.parquet(str(tmp_path / "visit_actions.parquet"))
+    got = S.run_actions_dedup(spark, str(tmp_path))
+    assert sorted((r.session_id, r.search_keyword or "") for r in got.collect()) == [("a", "tea"), ("a", "tea "), ("b", "")]
+    assert not compared_before_shuffle(S.run_actions_dedup(spark, str(tmp_path)), capsys)
+
+
 def test_report_shares_match_brute_force(spark, sf_dir, con):
     from tests.helpers import assert_same
     got = S.run_session_report(spark, sf_dir)
