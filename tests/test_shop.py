@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import running
 from shoplens.plans import messages, sessions, shop, weblogs
 from shoplens.sources.tables import ACTION_COLUMNS, SCHEMAS, load
 from tests.helpers import compared_before_shuffle, spark_rows
@@ -172,3 +173,11 @@ def test_repeated_actions_of_hot_categories_are_compared_after_the_shuffle_only(
     got = shop.hot_categories(actions(spark, twice, twice, {"click_category_id": 8, "page_id": 2}))
     assert spark_rows(got) == [(7, 1, 1, 1, 0), (8, 2, 1, 1, 0)]
     assert not compared_before_shuffle(stored[0], capsys)
+
+
+def test_repeated_page_views_are_compared_after_the_shuffle_only(spark, monkeypatch, capsys):
+    stored, materialize = [], running.materialize
+    monkeypatch.setattr(running, "materialize", lambda df: stored.append(df) or materialize(df))
+    views = [{"page_id": 1}, {"page_id": 1}, {"page_id": 2, "action_time": "2026-03-01 10:00:01"}]
+    assert spark_rows(shop.page_conversion_rates(actions(spark, *views))) == [(1, 2, 1, 1, 1.0)]
+    assert not compared_before_shuffle(stored[0], capsys)
