@@ -184,6 +184,13 @@ def test_distinct_actions_are_compared_after_the_shuffle_only(spark, tmp_path, c
     assert not compared_before_shuffle(S.run_actions_dedup(spark, str(tmp_path)), capsys)
 
 
+def test_repeated_actions_of_page_paths_are_compared_after_the_shuffle_only(spark, capsys):
+    rows = [action("a", clock(1), page=2), action("a", clock(0), page=3), action("a", clock(1), page=2)]
+    paths = S.session_page_paths(actions(spark, rows))
+    assert [tuple(r) for r in paths.collect()] == [("a", [3, 2], 2)]
+    assert not compared_before_shuffle(paths, capsys)
+
+
 def test_report_shares_match_brute_force(spark, sf_dir, con):
     from tests.helpers import assert_same
     got = S.run_session_report(spark, sf_dir)
